@@ -26,25 +26,29 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None
     return reader.json(path)
 
 
-CSV_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true", "nullValue": None}
-
-
 def write_csv(df: DataFrame, path: str, header: bool, max_records: int | None = None) -> None:
     """Overwrite ``path`` with CSV; quotes are doubled and fields with separators quoted."""
-    w = df.write.mode("overwrite").option("header", str(header).lower()) \
-        .option("quote", '"').option("escape", '"').option("emptyValue", '""')
+    w = (df.write.mode("overwrite").option("header", str(header).lower())
+         .option("quote", '"').option("escape", '"').option("emptyValue", '""')
+         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     if max_records:
         w = w.option("maxRecordsPerFile", max_records)
     w.csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool) -> DataFrame:
-    """Read CSV under a declared schema; quoted multi-line fields stay whole and bad numbers become null."""
+    """Read CSV under a declared schema; quoted multi-line fields stay whole and bad numbers become null.
+
+    No null token is set, so an unquoted empty field reads as null while a
+    quoted empty field (how ``write_csv`` writes an empty string) stays ''.
+    """
     return (
         spark.read.schema(schema)
+        .option("nullValue", None)
         .option("header", str(header).lower())
         .option("quote", '"').option("escape", '"')
         .option("multiLine", "true")
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
