@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelcraft.config import checkpoint_root
 from reelcraft.operators.genres import genre_terms, top_terms
 from reelcraft.operators.ordering import number_within, top_k_within
 
@@ -24,15 +25,17 @@ def yearly_average_votes(titles: DataFrame) -> DataFrame:
 def _genre_profile(titles: DataFrame) -> DataFrame:
     """Titles collapsed to (kind, genre, year) with title counts and vote sums.
 
-    Both the term ranking and the trend read this one aggregate, so the
-    titles are scanned once and Spark reuses the shuffle for both branches.
+    Both the term ranking and the trend read this one aggregate. Its size is
+    bounded by kinds x distinct genre strings x years, not by the number of
+    titles, and it is checkpointed so the titles are scanned exactly once.
     """
+    checkpoint_root(titles.sparkSession)
     voted = F.col("votes") > 0
     return titles.groupBy("kind", "genre", "year").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(voted, F.col("votes").cast("bigint"))).alias("vote_sum"),
         F.count(F.when(voted, F.lit(1))).alias("voted"),
-    )
+    ).checkpoint()
 
 
 def genre_trends(titles: DataFrame, k: int = 3, cumulative: bool = True) -> DataFrame:
