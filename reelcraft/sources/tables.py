@@ -8,6 +8,26 @@ from reelcraft.config import table_path
 from reelcraft.schemas import TABLE_SCHEMAS
 
 
+# Tables whose rows carry long text (pages, JSON lines, scraped records) and
+# whose per-row work is parsing rather than arithmetic.
+TEXT_HEAVY = {"raw_titles", "holdout_titles", "legacy_titles", "web_pages", "entity_dump", "api_responses"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it yields fewer partitions than that.
+
+    A table stored as a few large row groups scans in a few tasks, leaving
+    parsing-heavy projections on a few cores. A round-robin repartition up to
+    the default parallelism fixes that; with many input files (the normal
+    case at scale) the scan already has enough partitions and nothing is
+    added. Filters and column pruning still reach the scan below it.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df._jdf.rdd().getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan one Parquet input table, binding its declared schema.
 
@@ -16,7 +36,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     filters straight into the Parquet scan.
     """
     schema = TABLE_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(tables_dir, name))
+    df = spark.read.schema(schema).parquet(table_path(tables_dir, name))
+    return spread(df) if name in TEXT_HEAVY else df
 
 
 def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
