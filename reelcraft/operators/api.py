@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,20 +47,34 @@ def enrichment(responses: DataFrame) -> DataFrame:
     )
 
 
-def _status_rank():
+def status_rank() -> Column:
+    """Position of ``status`` in the preference order ok, not_found, rate_limited, error."""
     rank = F.lit(len(STATUS_ORDER))
     for i, s in reversed(list(enumerate(STATUS_ORDER))):
         rank = F.when(F.col("status") == s, F.lit(i)).otherwise(rank)
     return rank
 
 
+def reduce_status(rows: DataFrame) -> DataFrame:
+    """Per title id, in one map-side-combined aggregation: the latest answer's status and
+    time (ties by status preference) and whether any answer was final.
+
+    ``rows`` has ``title_id, status, fetched_at`` and ``answered`` (a per-row
+    final flag, or an already reduced one), so the same reduction merges new
+    answers into a stored result.
+    """
+    win = F.min(F.struct(latest_first(F.col("fetched_at")).alias("t"), status_rank().alias("r"),
+                         F.col("status"), F.col("fetched_at")))
+    agg = rows.groupBy("title_id").agg(win.alias("w"), F.bool_or("answered").alias("answered"))
+    return agg.select("title_id", F.col("w.status").alias("status"),
+                      F.col("w.fetched_at").alias("fetched_at"), "answered")
+
+
 def latest_status(responses: DataFrame) -> DataFrame:
     """Per title id: status and time of the latest answer, and whether any answer was final."""
-    rows = with_status(responses)
-    win = keep_first(rows, ["title_id"], [latest_first(F.col("fetched_at")), _status_rank()],
-                     ["status", "fetched_at"])
-    answered = rows.groupBy("title_id").agg(F.bool_or("final").alias("answered"))
-    return win.join(answered, "title_id").select("title_id", "status", "fetched_at", "answered")
+    rows = with_status(responses).select("title_id", "status", "fetched_at",
+                                         F.col("final").alias("answered"))
+    return reduce_status(rows)
 
 
 def status_summary(responses: DataFrame) -> DataFrame:
