@@ -97,14 +97,14 @@ def run_curation(raw: DataFrame, out_dir: str) -> dict[str, str]:
     paths = {name: f"{out_dir}/{name}" for name in ("stage", "titles", "quarantine", "validation")}
     typed = curate.classify_and_type(raw, keep_raw=True).withColumn(
         "outcome", F.coalesce(F.when(F.col("reason").isNull(), F.col("kind")), F.lit("rejected")))
-    typed.write.mode("overwrite").partitionBy("outcome").parquet(paths["stage"])
+    typed.write.mode("errorifexists").partitionBy("outcome").parquet(paths["stage"])
     stage = spark.read.parquet(paths["stage"])
     accepted = stage.where(F.col("outcome") != "rejected")
-    curate.dedup_accepted(accepted).write.mode("overwrite").partitionBy("kind").parquet(paths["titles"])
+    curate.dedup_accepted(accepted).write.mode("errorifexists").partitionBy("kind").parquet(paths["titles"])
     (stage.where(F.col("outcome") == "rejected")
      .select("title_id", "title", "year_label", "reason", "fetched_at", "batch")
-     .write.mode("overwrite").parquet(paths["quarantine"]))
-    curate.validation_report_from_typed(stage).coalesce(1).write.mode("overwrite").parquet(paths["validation"])
+     .write.mode("errorifexists").parquet(paths["quarantine"]))
+    curate.validation_report_from_typed(stage).coalesce(1).write.mode("errorifexists").parquet(paths["validation"])
     return paths
 
 
@@ -120,7 +120,7 @@ def curate_holdout_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     holdout = read_table(spark, tables_dir, "holdout_titles")
     movies = curate.curate_titles(holdout).where(F.col("kind") == "movie").drop("kind", "end_year")
     path = work_path(spark, "holdout-movies")
-    movies.write.mode("overwrite").parquet(path)
+    movies.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

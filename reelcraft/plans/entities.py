@@ -36,7 +36,7 @@ def flatten_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flattened claims, written as the Parquet entity table, then read back."""
     flat = ent.flatten_claims(parsed_entities(spark, tables_dir))
     path = work_path(spark, "entities")
-    flat.write.mode("overwrite").parquet(path)
+    flat.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).select(*CONTRACT_CLAIM_COLUMNS)
 
 
@@ -78,7 +78,7 @@ def run_entity_build(spark: SparkSession, raw_dump: DataFrame, out_dir: str) ->
     paths = {n: f"{out_dir}/{n}" for n in ("entities", "films", "labels", "genres")}
     ents = ent.entities(raw_dump)
     flat = ent.flatten_claims(ents).join(ent.headers(ents), "entity_id")
-    flat.write.mode("overwrite").parquet(paths["entities"])
+    flat.write.mode("errorifexists").parquet(paths["entities"])
     stored = spark.read.parquet(paths["entities"])
     facts = ent.film_facts(ent.select_films(stored.drop("label", "enwiki_title"),
                                             stored.select("entity_id", "label", "enwiki_title")))

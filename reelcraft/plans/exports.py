@@ -19,7 +19,7 @@ RAW_BATCH_RECORDS = 200
 
 
 def export_kinds(titles_path: str, spark: SparkSession, out_dir: str) -> dict[str, str]:
-    """One headerless CSV folder per kind, in that kind's layout, overwritten.
+    """One headerless CSV folder per kind, in that kind's layout, under a fresh folder.
 
     ``titles_path`` is a curated titles table partitioned by kind, so each
     export reads only its own partition.
@@ -173,7 +173,7 @@ def reshard_text(spark: SparkSession, lines: DataFrame, out_dir: str,
         "shard", F.format_string("shard-%05d", F.floor(start / F.lit(width)).cast("int")))
     placed = placed.checkpoint()
     (placed.repartition("shard").sortWithinPartitions("shard", "line_no").select("shard", "line")
-     .write.mode("overwrite").partitionBy("shard").option("compression", "gzip").text(out_dir))
+     .write.mode("errorifexists").partitionBy("shard").option("compression", "gzip").text(out_dir))
     return placed.groupBy("shard").agg(F.count(F.lit(1)).alias("line_count"), F.sum("b").alias("bytes"))
 
 

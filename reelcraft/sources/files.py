@@ -16,7 +16,7 @@ def write_json_lines(df: DataFrame, path: str, files: int | None = None,
                      compression: str = "gzip") -> None:
     """Overwrite ``path`` with JSON lines, in exactly ``files`` files when given."""
     out = df.repartition(files) if files else df
-    out.write.mode("overwrite").option("compression", compression).json(path)
+    out.write.mode("errorifexists").option("compression", compression).json(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -28,7 +28,7 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None
 
 def write_csv(df: DataFrame, path: str, header: bool, max_records: int | None = None) -> None:
     """Overwrite ``path`` with CSV; quotes are doubled and fields with separators quoted."""
-    w = (df.write.mode("overwrite").option("header", str(header).lower())
+    w = (df.write.mode("errorifexists").option("header", str(header).lower())
          .option("quote", '"').option("escape", '"').option("emptyValue", '""')
          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     if max_records:

@@ -15,30 +15,25 @@ from pyspark.sql import functions as F
 
 from reelcraft.operators import api
 from reelcraft.schemas import API_RESPONSES
-from reelcraft.sources.files import list_dirs, path_exists
+from reelcraft.sources.store import attempt_path, complete_versions
 from reelcraft.streaming.common import file_stream, run_until_drained
 
 COLUMNS = ["title_id", "status", "fetched_at", "answered"]
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    return sorted(int(n[1:]) for n in list_dirs(spark, path)
-                  if n.startswith("v") and n[1:].isdigit() and path_exists(spark, f"{path}/{n}/_SUCCESS"))
-
-
 def _sink(spark: SparkSession, out_dir: str):
     path = f"{out_dir}/status"
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         version = epoch_id + 1
-        done = _versions(spark, path)
+        done = complete_versions(spark, path)
         if version in done:
             return
         rows = api.with_status(batch).select("title_id", "status", "fetched_at",
                                              F.col("final").alias("answered"))
         if done:
-            rows = spark.read.parquet(f"{path}/v{done[-1]:08d}").select(*COLUMNS).unionByName(rows)
-        api.reduce_status(rows).write.mode("overwrite").parquet(f"{path}/v{version:08d}")
+            rows = spark.read.parquet(done[max(done)]).select(*COLUMNS).unionByName(rows)
+        api.reduce_status(rows).write.mode("errorifexists").parquet(attempt_path(path, version))
     return merge
 
 
@@ -49,5 +44,5 @@ def run_lookup_stream(spark: SparkSession, landing: str, out_dir: str, max_files
 
 
 def streamed_status(spark: SparkSession, out_dir: str) -> DataFrame:
-    path = f"{out_dir}/status"
-    return spark.read.parquet(f"{path}/v{_versions(spark, path)[-1]:08d}").select(*COLUMNS)
+    done = complete_versions(spark, f"{out_dir}/status")
+    return spark.read.parquet(done[max(done)]).select(*COLUMNS)

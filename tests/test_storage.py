@@ -34,7 +34,8 @@ def test_snapshot_upsert_replaces_by_key_and_is_idempotent(spark, tmp_path):
     store.upsert(stale)
     assert first == [("a", 1), ("b", 2), ("c", 3)]
     assert sorted((r["k"], r["v"]) for r in store.read().collect()) == first
-    assert store.upsert(stale, version=2).endswith("v00000002")
+    assert store.upsert(stale, version=2).rsplit("/", 1)[-1].startswith("v00000002-")
+    assert store.versions() == [1, 2, 3, 4]
 
 
 def test_reshard_respects_cap_and_keeps_every_line(spark, tmp_path):
