@@ -1 +1,8 @@
 """Operators that prepare text corpora for training language models."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run on executors travel with their job; no copy needs to be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
