@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcraft.llm import brown, licenses, mixing, neighbours, packing, quality, secret_rules, tokens, toxicity
+from reelcraft.llm import brown, jaccard, licenses, mixing, neighbours, packing, quality, secret_rules, tokens, toxicity
 from reelcraft.llm.text import saved, table
 
 SEQUENCE_TOKENS = 4096
@@ -71,3 +71,8 @@ def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = brown.fit(docs.where(~held_out), vocabulary)
     return brown.score(docs, model, vocabulary).withColumns({
         "held_out": held_out, "train_tokens": F.lit(model.train_tokens).cast("bigint")})
+
+
+def group_similar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles, directly or in steps."""
+    return jaccard.similar_groups(table(spark, tables_dir, "documents"), width=4, percent=85)
