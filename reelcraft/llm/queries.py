@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcraft.llm import brown, jaccard, licenses, mixing, neighbours, packing, quality, secret_rules, tokens, toxicity
+from reelcraft.llm import (
+    brown, jaccard, licenses, lines, mixing, neighbours, packing, quality, secret_rules, tokens, toxicity,
+)
 from reelcraft.llm.text import saved, table
 
 SEQUENCE_TOKENS = 4096
@@ -76,3 +78,8 @@ def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_similar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles, directly or in steps."""
     return jaccard.similar_groups(table(spark, tables_dir, "documents"), width=4, percent=85)
+
+
+def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one, and the places of those lines."""
+    return lines.drop_repeated_lines(table(spark, tables_dir, "documents").select("doc_id", "text"))

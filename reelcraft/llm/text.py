@@ -45,3 +45,8 @@ def lower_ascii(text: Column) -> Column:
 def split_words(text: Column, separators: str = BLANKS) -> Column:
     """The non-empty pieces between ``separators``; a null text has none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), separators), "")
+
+
+def broadcast_if_small(rows: DataFrame, limit: int = 500_000) -> DataFrame:
+    """A broadcast hint for saved, narrow ``rows`` if there are at most ``limit``; else Spark shuffles."""
+    return F.broadcast(rows) if rows.count() <= limit else rows
