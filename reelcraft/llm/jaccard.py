@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcraft.llm.graph import components
-from reelcraft.llm.text import let, lower_ascii, saved, split_words
+from reelcraft.llm.text import broadcast_if_small, let, lower_ascii, saved, split_words
 
 SPARE_RANGES = 4
 TILE_SHINGLES = 1_000_000
@@ -71,7 +71,7 @@ def families(sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keys, nodes = [], []
             for node, shingles in zip(batch["node"], batch["shingles"]):
-                if node not in seen:
+                if len(shingles) and node not in seen:
                     seen.add(node)
                     band = int(np.searchsorted(firsts, len(shingles), "right")) - 1
                     keys += [range_keys(shingles, b, firsts, percent) for b in (band, band + 1)]
@@ -79,7 +79,7 @@ def families(sets: DataFrame, percent: int) -> DataFrame:
             if nodes:
                 yield pd.DataFrame({"key": np.concatenate(keys), "node": np.repeat(*np.array(nodes, "int64").T)})
 
-    rows = sets.where(F.size("shingles") > 0).select("node", "shingles").mapInPandas(keyed, "key bigint, node bigint")
+    rows = sets.select("node", "shingles").mapInPandas(keyed, "key bigint, node bigint")
     first = F.first("node").over(Window.partitionBy("key").orderBy("node"))
     return components(rows.withColumn("a", first).select("a", F.col("node").alias("b")).where("a <> b"))
 
@@ -147,15 +147,17 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     their union. Null and empty texts link with nothing. Rows without a doc_id
     are left out of the comparison and get no component; repeated rows stay.
     """
-    shingled = docs.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", shingle_set(F.col("text"), width).alias("shingles")).withColumn("node", F.xxhash64("shingles"))
-    known = saved(shingled.select("doc_id", "node", F.size("shingles").cast("long").alias("n_shingles")))
-    first = known.where("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
-    placed = saved(tiles(saved(families(shingled, percent).join(first, "node")).drop("doc_id"), percent))
+    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    shingled = texts.select("doc_id", "text_hash", shingle_set(F.col("text"), width).alias("shingles")).withColumn(
+        "node", F.xxhash64("shingles"))
+    known = saved(shingled.select("doc_id", "text_hash", "node", F.size("shingles").cast("long").alias("n_shingles")))
+    first = saved(known.where("n_shingles > 0").groupBy("node").agg(
+        F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("n_shingles").alias("size")
+    ).select("node", "first.*", "size"))
+    placed = tiles(saved(families(shingled, percent).join(first, "node").select("node", "size", "component")), percent)
     compared = (
-        docs.select("doc_id", "text").join(placed.join(first.drop("size"), "node"), "doc_id")
-        .withColumn("shingles", shingle_set(F.col("text"), width)).where(F.xxhash64("shingles") == F.col("node"))
+        texts.join(broadcast_if_small(saved(placed.join(first.drop("size"), "node"))), ["doc_id", "text_hash"])
+        .select("node", "component", "tiles", shingle_set(F.col("text"), width).alias("shingles"))
         .select("node", "component", "shingles", F.explode("tiles").alias("tile"))
     )
     links = compared.groupBy("tile").applyInPandas(lambda tile: link_tile(tile, percent), "a bigint, b bigint")
