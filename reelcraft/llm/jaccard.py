@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from reelcraft.llm.graph import components
 from reelcraft.llm.text import broadcast_if_small, let, lower_ascii, saved, split_words
 
-SPARE_RANGES = 4
+SPARE_RANGES = 6
+MIN_MEETINGS = 3
 TILE_SHINGLES = 1_000_000
 BITMAP_BITS = 4096
 
@@ -63,7 +64,13 @@ def range_keys(shingles: np.ndarray, band: int, firsts: np.ndarray, percent: int
 
 
 def families(sets: DataFrame, percent: int) -> DataFrame:
-    """(node, component) for all sets that agree with another one on a range of the hash space."""
+    """(node, component) for all sets that may link with another one.
+
+    On every range, each set meets the first of those that agree there. Sets
+    that share a passage may do so once or twice; linked ones agree on
+    SPARE_RANGES ranges at the least, mostly on a third of all, so that
+    MIN_MEETINGS tell them apart before families grow together.
+    """
     firsts = size_bands(percent)
 
     def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -81,7 +88,8 @@ def families(sets: DataFrame, percent: int) -> DataFrame:
 
     rows = sets.select("node", "shingles").mapInPandas(keyed, "key bigint, node bigint")
     first = F.first("node").over(Window.partitionBy("key").orderBy("node"))
-    return components(rows.withColumn("a", first).select("a", F.col("node").alias("b")).where("a <> b"))
+    met = rows.withColumn("a", first).where("a <> node").groupBy("a", F.col("node").alias("b")).count()
+    return components(met.where(F.col("count") >= MIN_MEETINGS))
 
 
 def tiles(members: DataFrame, percent: int) -> DataFrame:
