@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelcraft.llm.text import saved
 from reelcraft.operators.ordering import number_within
 
 
@@ -69,7 +70,7 @@ def pack(pieces: DataFrame, capacity: int, order: list[Column]) -> DataFrame:
     equal length, so reruns agree; rows that tie are interchangeable. All other
     columns are carried along, token ids too. An empty table stays empty.
     """
-    ranked = number_within(pieces.drop("sequence_id", "offset"), "length", order, "_rank", start=0)
+    ranked = number_within(saved(pieces.drop("sequence_id", "offset")), "length", order, "_rank", start=0)
     counts = {row["length"]: row["count"] for row in ranked.groupBy("length").count().collect()}
     steps = plan_packing(counts, capacity)
     keys = steps[:, 0] << 48 | steps[:, 1]

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from reelcraft.llm.text import let, split_words
 
-MAX_POSITIVES = 8_000
-MAX_UNLABELLED = 20_000
+MAX_POSITIVES = 4_000
+MAX_UNLABELLED = 10_000
 
 
 def word_hashes(text: Column) -> Column:
