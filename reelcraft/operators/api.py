@@ -16,8 +16,14 @@ STATUS_ORDER = ["ok", "not_found", "rate_limited", "error"]
 
 
 def parse_payload(responses: DataFrame) -> DataFrame:
-    """Adds ``p``: the payload parsed as JSON (null fields when it does not parse)."""
-    return responses.withColumn("p", F.from_json("payload", PAYLOAD, {"mode": "PERMISSIVE"}))
+    """Adds ``p``: the payload parsed as JSON, null unless it is one valid JSON object.
+
+    Read as the only element of an array, so that text after the object is an error.
+    """
+    answers = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), T.ArrayType(PAYLOAD),
+                          {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return responses.withColumn("_answers", answers).withColumn(
+        "p", F.when(F.size("_answers") == 1, F.get("_answers", F.lit(0)))).drop("_answers")
 
 
 def with_status(responses: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def plot_corpus(titles: DataFrame, stop_words: list[str] | None = None) -> DataF
     stop = stop_words if stop_words is not None else english_stop_words()
     stop_arr = F.array(*[F.lit(w.lower()) for w in stop]) if stop else F.array().cast("array<string>")
     pieces = F.split(F.lower(strip_ws(F.col("description"))), " ")
-    words = F.filter(pieces, lambda w: w.rlike(r"^\p{L}{4,}$") & ~F.array_contains(stop_arr, w))
+    words = F.filter(pieces, lambda w: w.rlike(r"\A\p{L}{4,}\z") & ~F.array_contains(stop_arr, w))
     return titles.select("kind", "title_id", words.alias("words"), "year", "score", "title")
 
 
@@ -46,8 +46,8 @@ def index_documents(corpus: DataFrame) -> DataFrame:
 
 def term_stats(corpus: DataFrame) -> DataFrame:
     """Per (kind, term): total occurrences and number of documents containing it."""
-    per_doc = (corpus.select("kind", "title_id", F.explode("words").alias("term"))
-               .groupBy("kind", "title_id", "term").agg(F.count(F.lit(1)).alias("n")))
+    per_doc = (corpus.select("kind", "title_id", "title", F.explode("words").alias("term"))
+               .groupBy("kind", "title_id", "title", "term").agg(F.count(F.lit(1)).alias("n")))
     return per_doc.groupBy("kind", "term").agg(
         F.sum("n").alias("term_count"), F.count(F.lit(1)).alias("doc_count"))
 

@@ -98,7 +98,7 @@ def run_curation(raw: DataFrame, out_dir: str) -> dict[str, str]:
     typed = curate.classify_and_type(raw, keep_raw=True).withColumn(
         "outcome", F.coalesce(F.when(F.col("reason").isNull(), F.col("kind")), F.lit("rejected")))
     typed.write.mode("errorifexists").partitionBy("outcome").parquet(paths["stage"])
-    stage = spark.read.parquet(paths["stage"])
+    stage = spark.read.schema(typed.schema).parquet(paths["stage"])
     accepted = stage.where(F.col("outcome") != "rejected")
     curate.dedup_accepted(accepted).write.mode("errorifexists").partitionBy("kind").parquet(paths["titles"])
     (stage.where(F.col("outcome") == "rejected")
@@ -111,8 +111,9 @@ def run_curation(raw: DataFrame, out_dir: str) -> dict[str, str]:
 def curate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curate ``raw_titles`` into stored tables and return the titles table."""
     out = work_path(spark, "curation")
-    paths = run_curation(raw_titles(spark, tables_dir), out)
-    return spark.read.parquet(paths["titles"]).select(*curate.TITLE_OUTPUT)
+    raw = raw_titles(spark, tables_dir)
+    paths = run_curation(raw, out)
+    return spark.read.schema(curate.curate_titles(raw).schema).parquet(paths["titles"]).select(*curate.TITLE_OUTPUT)
 
 
 def curate_holdout_titles(spark: SparkSession, tables_dir: str) -> DataFrame:

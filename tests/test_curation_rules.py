@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from reelcraft.operators import curate
 from reelcraft.schemas import RAW_TITLES
 
@@ -78,3 +80,42 @@ def test_dedup_keeps_lowest_id_then_latest_fetch_and_counts_copies(spark):
     assert summary["movie"] == ("tt1", later, 4)
     report = {r["kind"]: tuple(r)[1:] for r in curate.quality_report(df).collect()}
     assert report["movie"] == (4, 1, 0, 3)
+
+
+def test_curation_of_a_table_without_an_accepted_row(spark, tmp_path):
+    from reelcraft.plans import catalog
+    from reelcraft.schemas import TABLE_SCHEMAS
+
+    spark.createDataFrame([], TABLE_SCHEMAS["raw_titles"]).write.parquet(str(tmp_path / "raw_titles.parquet"))
+    assert catalog.curate_titles(spark, str(tmp_path)).isEmpty()
+
+
+def test_months_follow_utc_in_any_session_time_zone(spark):
+    from reelcraft.operators import ratings
+
+    log = spark.sql("SELECT 1L user_id, 2L movie_id, timestamp'2015-03-01 01:00:00Z' rated_at, 4.0D rating")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert str(ratings.monthly_rating_activity(log).first().month) == "2015-03-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_api_answers_must_be_one_valid_json_object(spark):
+    from reelcraft.operators import api
+
+    payloads = ['{"Response": "True"}', "{'Response': 'True'}", '{"Response": "True"} x', '{"Response": "Tr']
+    rows = spark.createDataFrame([(str(i), p) for i, p in enumerate(payloads)], "title_id string, payload string")
+    found = api.with_status(rows).orderBy("title_id").select("status").collect()
+    assert [r.status for r in found] == ["ok", "error", "error", "error"]
+
+
+def test_search_links_come_from_the_movie_list_only(spark):
+    from reelcraft.operators import pages
+
+    link = '<div class="media_block_content"><a href="/tv/x">x</a></div>'
+    html = f'<ul id="movie_results_ul"></ul><ul id="tv_results_ul">{link}</ul>'
+    rows = [(1, "https://r.example/search/?search=x", html), (2, "https://r.example/search/?search=100%", html)]
+    stored = spark.createDataFrame(rows, "page_id bigint, url string, html string").selectExpr("*", "timestamp'2019-01-01' fetched_at")
+    assert [(r.query, r.rating_path) for r in pages.search_pages(stored).collect()] == [("x", None)]
+    assert spark.range(1).select(pages.slug(F.lit("A  B"))).first()[0] == "a_b"
