@@ -102,7 +102,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> WordModel | None:
     sample = lambda ids, size: ids.where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
     chosen = sample(labels.where("toxic = 1").select("doc_id"), MAX_POSITIVES).withColumn("toxic", F.lit(True)).unionByName(
         sample(docs.select("doc_id"), MAX_UNLABELLED).withColumn("toxic", F.lit(False)))
-    texts = docs.join(F.broadcast(chosen), "doc_id").select("toxic", word_hashes(F.col("text")).alias("words")).toPandas()
+    texts = docs.join(F.broadcast(chosen), "doc_id").select("toxic", word_hashes(F.col("text")).alias("words")).toArrow().to_pandas()
     toxic = texts["toxic"].to_numpy(bool)
     if not toxic.any() or toxic.all():
         return None
