@@ -126,25 +126,23 @@ def accepted_rows(raw: DataFrame) -> DataFrame:
     return classify_and_type(raw).where(F.col("reason").isNull())
 
 
-TITLE_OUTPUT = TITLE_COLUMNS
-
-
-def dedup_accepted(accepted: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Accepted rows -> one row per (kind, title).
+def dedup_accepted(accepted: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Accepted rows -> one row per (kind, title), with ``columns`` or the whole record.
 
     The winner of a (kind, title) group has the lowest title id, then the
-    latest ``fetched_at``; remaining ties are broken by the record's values
-    so the result never depends on partitioning.
+    latest ``fetched_at``; remaining ties are broken by the values of the
+    columns asked for, so the result never depends on partitioning. Columns
+    not asked for are neither read nor shuffled.
     """
-    payload = [c for c in TITLE_COLUMNS if c not in ("kind", "title", "title_id")] + list(extra or [])
+    wanted = [c for c in TITLE_COLUMNS if columns is None or c in columns]
+    payload = [c for c in wanted if c not in ("kind", "title", "title_id")]
     order = [F.col("title_id"), latest_first(F.col("fetched_at"))]
-    winners = keep_first(accepted, ["kind", "title"], order, ["title_id", *payload])
-    return winners.select(*TITLE_COLUMNS, *(extra or []))
+    return keep_first(accepted, ["kind", "title"], order, ["title_id", *payload]).select(*wanted)
 
 
-def curate_titles(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def curate_titles(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Raw scraped records -> the clean titles table, one row per (kind, title)."""
-    return dedup_accepted(accepted_rows(raw), extra)
+    return dedup_accepted(accepted_rows(raw), columns)
 
 
 def title_rejects(raw: DataFrame) -> DataFrame:
@@ -258,14 +256,16 @@ def validation_report(raw: DataFrame) -> DataFrame:
     return validation_report_from_typed(classify_and_type(raw, keep_raw=True))
 
 
+CASE_COLUMNS = ["kind", "title_id", "title", "year", "runtime_mins", "meta_score", "votes", "score"]
+
+
 def complete_cases(titles: DataFrame) -> DataFrame:
     """Movies whose score, runtime, critic score and votes are all known and non-zero."""
     measures = ["score", "runtime_mins", "meta_score", "votes"]
     cond = F.col("kind") == "movie"
     for c in measures:
         cond = cond & F.col(c).isNotNull() & (F.col(c) != 0)
-    return titles.where(cond).select("title_id", "title", "year", "runtime_mins", "meta_score",
-                                     "votes", "score")
+    return titles.where(cond).select(*CASE_COLUMNS[1:])
 
 
 def vote_history(raw: DataFrame) -> DataFrame:

@@ -73,13 +73,17 @@ def entities(dump: DataFrame) -> DataFrame:
     return parse_dump(dump).where(F.col("valid") & F.col("entity_id").isNotNull())
 
 
-def headers(ents: DataFrame) -> DataFrame:
+def header_columns() -> list[Column]:
     v = F.col("v")
-    return ents.select(
-        "entity_id",
+    return [
         F.try_variant_get(v, "$.labels.en.value", "string").alias("label"),
         F.try_variant_get(v, "$.sitelinks.enwiki.title", "string").alias("enwiki_title"),
-    )
+    ]
+
+
+def headers(ents: DataFrame) -> DataFrame:
+    """English label and article title of every entity."""
+    return ents.select("entity_id", *header_columns())
 
 
 def _plain(val: Column) -> Column:
@@ -114,7 +118,7 @@ def _values(statements: Column, money: bool) -> tuple[Column, Column]:
 
 
 def flatten_claims(ents: DataFrame, properties: list[tuple[str, str]] | None = None) -> DataFrame:
-    """One ordered value array per listed property, plus ``skipped_values``.
+    """Headers, one ordered value array per listed property, and ``skipped_values``.
 
     Statements without a datavalue are skipped; a property with no values is
     null (never an empty array). Claims given as an empty list mean no claims.
@@ -122,7 +126,7 @@ def flatten_claims(ents: DataFrame, properties: list[tuple[str, str]] | None = N
     """
     props = properties or FILM_PROPERTIES
     claims = F.try_variant_get(F.col("v"), "$.claims", CLAIMS_TYPE)
-    base = ents.select("entity_id", claims.alias("claims"))
+    base = ents.select("entity_id", *header_columns(), claims.alias("claims"))
     cols, skipped = [], []
     for name, pid in props:
         arr, unknown = _values(F.col("claims").getItem(pid), name in MONEY_PROPERTIES)
@@ -131,14 +135,13 @@ def flatten_claims(ents: DataFrame, properties: list[tuple[str, str]] | None = N
     total = skipped[0]
     for s in skipped[1:]:
         total = total + s
-    return base.select("entity_id", *cols, total.alias("skipped_values"))
+    return base.select("entity_id", "label", "enwiki_title", *cols, total.alias("skipped_values"))
 
 
-def select_films(flat: DataFrame, head: DataFrame) -> DataFrame:
+def select_films(flat: DataFrame) -> DataFrame:
     """Entities that are films with enough data; only the first title id counts."""
     first_id = F.get(F.col("title_id"), 0)
-    joined = flat.join(head, "entity_id")
-    return joined.where(
+    return flat.where(
         F.coalesce(first_id.startswith("tt"), F.lit(False))
         & F.col("genre").isNotNull() & F.col("enwiki_title").isNotNull()
         & F.col("critic_site_id").isNotNull()

@@ -15,6 +15,7 @@ from reelcraft.config import work_path
 from reelcraft.functions.text import null_to_na, strip_ws
 from reelcraft.functions.titles import count_value, end_year, kind_of, release_year, runtime_minutes
 from reelcraft.operators import curate, genres, trends
+from reelcraft.schemas import TABLE_SCHEMAS
 from reelcraft.sources.tables import read_table
 
 
@@ -22,9 +23,13 @@ def raw_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "raw_titles")
 
 
-def titles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The curated titles of ``raw_titles`` (lazy; nothing is written)."""
-    return curate.curate_titles(raw_titles(spark, tables_dir))
+def titles(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The curated titles of ``raw_titles`` (lazy; nothing is written).
+
+    Jobs name the ``columns`` they use, so that plots and images stay unread
+    where nobody looks at them; without names the table is whole.
+    """
+    return curate.curate_titles(raw_titles(spark, tables_dir), list(columns) or None)
 
 
 # ---------------------------------------------------------------- cleaning steps
@@ -108,12 +113,15 @@ def run_curation(raw: DataFrame, out_dir: str) -> dict[str, str]:
     return paths
 
 
+def stored_titles(spark: SparkSession, path: str) -> DataFrame:
+    """A titles table written by ``run_curation``; one without any title is empty."""
+    schema = curate.curate_titles(spark.createDataFrame([], TABLE_SCHEMAS["raw_titles"])).schema
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 def curate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curate ``raw_titles`` into stored tables and return the titles table."""
-    out = work_path(spark, "curation")
-    raw = raw_titles(spark, tables_dir)
-    paths = run_curation(raw, out)
-    return spark.read.schema(curate.curate_titles(raw).schema).parquet(paths["titles"]).select(*curate.TITLE_OUTPUT)
+    return stored_titles(spark, run_curation(raw_titles(spark, tables_dir), work_path(spark, "curation"))["titles"])
 
 
 def curate_holdout_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +130,7 @@ def curate_holdout_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     movies = curate.curate_titles(holdout).where(F.col("kind") == "movie").drop("kind", "end_year")
     path = work_path(spark, "holdout-movies")
     movies.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(movies.schema).parquet(path)
 
 
 def title_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,11 +159,11 @@ def validate_raw_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_genre_term(spark: SparkSession, tables_dir: str, term: str = "drama") -> DataFrame:
-    return genres.filter_genre(titles(spark, tables_dir), term).select("title_id", "kind", "title", "genre")
+    return genres.filter_genre(titles(spark, tables_dir, "kind", "title_id", "title", "genre"), term).select("title_id", "kind", "title", "genre")
 
 
 def complete_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return curate.complete_cases(titles(spark, tables_dir))
+    return curate.complete_cases(titles(spark, tables_dir, *curate.CASE_COLUMNS))
 
 
 def title_vote_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,19 +173,19 @@ def title_vote_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- genre words and trends
 
 def genre_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return genres.genre_tokens(titles(spark, tables_dir))
+    return genres.genre_tokens(titles(spark, tables_dir, "kind", "title_id", "genre"))
 
 
 def remove_genre_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return genres.remove_genre_stop_words(titles(spark, tables_dir))
+    return genres.remove_genre_stop_words(titles(spark, tables_dir, "kind", "title_id", "genre"))
 
 
 def split_punctuation_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return genres.split_punctuation_terms(titles(spark, tables_dir))
+    return genres.split_punctuation_terms(titles(spark, tables_dir, "kind", "title_id", "genre"))
 
 
 def genre_term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return genres.term_frequencies(titles(spark, tables_dir))
+    return genres.term_frequencies(titles(spark, tables_dir, "kind", "genre"))
 
 
 def lemmatize_terms(spark: SparkSession, tables_dir: str, lemmas: DataFrame | None = None) -> DataFrame:
@@ -186,7 +194,7 @@ def lemmatize_terms(spark: SparkSession, tables_dir: str, lemmas: DataFrame | No
     Without a lemma table, the table is derived from the data itself: every
     counted term ending in 's' maps to the same word without it.
     """
-    t = titles(spark, tables_dir)
+    t = titles(spark, tables_dir, "kind", "genre")
     if lemmas is None:
         freq = genres.term_frequencies(t)
         lemmas = (freq.where(F.col("term").endswith("s")).select("term").distinct()
@@ -196,35 +204,35 @@ def lemmatize_terms(spark: SparkSession, tables_dir: str, lemmas: DataFrame | No
 
 
 def top_genre_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return genres.top_terms(genres.term_frequencies(titles(spark, tables_dir)), 3)
+    return genres.top_terms(genres.term_frequencies(titles(spark, tables_dir, "kind", "genre")), 3)
 
 
 def genre_word_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return genres.term_weights(genres.term_frequencies(titles(spark, tables_dir)), 100)
+    return genres.term_weights(genres.term_frequencies(titles(spark, tables_dir, "kind", "genre")), 100)
 
 
 def yearly_average_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trends.yearly_average_votes(titles(spark, tables_dir))
+    return trends.yearly_average_votes(titles(spark, tables_dir, "kind", "year", "votes"))
 
 
 def genre_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trends.genre_trends(titles(spark, tables_dir), 3, cumulative=True)
+    return trends.genre_trends(titles(spark, tables_dir, "kind", "genre", "year", "votes"), 3, cumulative=True)
 
 
 def genre_trends_separate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trends.genre_trends(titles(spark, tables_dir), 3, cumulative=False)
+    return trends.genre_trends(titles(spark, tables_dir, "kind", "genre", "year", "votes"), 3, cumulative=False)
 
 
 def top_voted_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trends.top_voted_titles(titles(spark, tables_dir), "movie", 10)
+    return trends.top_voted_titles(titles(spark, tables_dir, "kind", "title_id", "title", "year", "votes", "score"), "movie", 10)
 
 
 def rank_titles_by_year_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trends.rank_titles_by_year_score(titles(spark, tables_dir))
+    return trends.rank_titles_by_year_score(titles(spark, tables_dir, "kind", "title_id", "title", "year", "score"))
 
 
 def cap_model_input(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
-    return trends.cap_model_input(titles(spark, tables_dir), n)
+    return trends.cap_model_input(titles(spark, tables_dir, "kind", "title_id", "title", "year", "score", "description"), n)
 
 
 def approx_distinct_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,7 +244,7 @@ def approx_distinct_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_vote_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median and 90th-percentile votes per kind from a mergeable quantile sketch."""
-    voted = titles(spark, tables_dir).where(F.col("votes") > 0)
+    voted = titles(spark, tables_dir, "kind", "votes").where(F.col("votes") > 0)
     return voted.groupBy("kind").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("votes", 0.5, 10000).cast("int").alias("p50"),

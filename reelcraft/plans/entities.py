@@ -10,7 +10,7 @@ from reelcraft.operators import entities as ent
 from reelcraft.sources.files import data_files, read_json_lines, write_json_lines
 from reelcraft.sources.tables import read_table
 
-CONTRACT_CLAIM_COLUMNS = [
+CLAIM_COLUMNS = [
     "entity_id", "instance_of", "title_id", "critic_site_id", "review_site_id", "title",
     "publication_date", "genre", "director", "cast_member", "country_of_origin", "box_office", "cost",
 ]
@@ -34,15 +34,11 @@ def entity_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flatten_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flattened claims, written as the Parquet entity table, then read back."""
-    flat = ent.flatten_claims(parsed_entities(spark, tables_dir))
-    path = work_path(spark, "entities")
-    flat.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).select(*CONTRACT_CLAIM_COLUMNS)
+    return stored_entities(dump(spark, tables_dir), work_path(spark, "entities")).select(*CLAIM_COLUMNS)
 
 
 def select_film_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ents = parsed_entities(spark, tables_dir)
-    films = ent.select_films(ent.flatten_claims(ents), ent.headers(ents))
+    films = ent.select_films(ent.flatten_claims(parsed_entities(spark, tables_dir)))
     return films.select("entity_id", F.get(F.col("title_id"), 0).alias("title_id"))
 
 
@@ -59,14 +55,20 @@ def flag_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def films(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Film facts of the dump (lazy; nothing is written)."""
-    ents = parsed_entities(spark, tables_dir)
-    return ent.film_facts(ent.select_films(ent.flatten_claims(ents), ent.headers(ents)))
+    return ent.film_facts(ent.select_films(ent.flatten_claims(parsed_entities(spark, tables_dir))))
 
 
 def labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ent.label_map(entity_headers(spark, tables_dir))
 
 
+def stored_entities(raw_dump: DataFrame, path: str) -> DataFrame:
+    """The flattened entities of a dump, written once to ``path`` and read from there."""
+    flat = ent.flatten_claims(ent.entities(raw_dump))
+    flat.write.mode("errorifexists").parquet(path)
+    return raw_dump.sparkSession.read.schema(flat.schema).parquet(path)
+
+
 def run_entity_build(spark: SparkSession, raw_dump: DataFrame, out_dir: str) -> dict[str, str]:
     """Flatten a dump into stored tables.
 
@@ -76,14 +78,9 @@ def run_entity_build(spark: SparkSession, raw_dump: DataFrame, out_dir: str) ->
     exactly once. Returns the output paths and the count of skipped values.
     """
     paths = {n: f"{out_dir}/{n}" for n in ("entities", "films", "labels", "genres")}
-    ents = ent.entities(raw_dump)
-    flat = ent.flatten_claims(ents).join(ent.headers(ents), "entity_id")
-    flat.write.mode("errorifexists").parquet(paths["entities"])
-    stored = spark.read.parquet(paths["entities"])
-    facts = ent.film_facts(ent.select_films(stored.drop("label", "enwiki_title"),
-                                            stored.select("entity_id", "label", "enwiki_title")))
-    write_json_lines(facts, paths["films"], files=1)
-    lab = ent.label_map(stored.select("entity_id", "label"))
+    stored = stored_entities(raw_dump, paths["entities"])
+    write_json_lines(ent.film_facts(ent.select_films(stored)), paths["films"], files=1)
+    lab = ent.label_map(stored)
     write_json_lines(lab, paths["labels"], files=10)
     write_json_lines(ent.genre_map(stored, lab), paths["genres"], files=1)
     return paths
@@ -101,8 +98,8 @@ def build_label_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_genre_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ents = parsed_entities(spark, tables_dir)
-    gm = ent.genre_map(ent.flatten_claims(ents), ent.label_map(ent.headers(ents)))
+    stored = stored_entities(dump(spark, tables_dir), work_path(spark, "entities"))
+    gm = ent.genre_map(stored, ent.label_map(stored))
     path = work_path(spark, "genres")
     write_json_lines(gm, path, files=1)
     return read_json_lines(spark, path, "wikidata_id string, genre_label string")
@@ -113,11 +110,10 @@ def distinct_genre_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def film_genre_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ents = parsed_entities(spark, tables_dir)
-    flat = ent.flatten_claims(ents)
-    head = ent.headers(ents)
-    facts = ent.film_facts(ent.select_films(flat, head))
-    return ent.film_genre_counts(facts, ent.genre_map(flat, ent.label_map(head)))
+    """Films and profitable films per genre label, from one stored entity table."""
+    stored = stored_entities(dump(spark, tables_dir), work_path(spark, "entities"))
+    facts = ent.film_facts(ent.select_films(stored))
+    return ent.film_genre_counts(facts, ent.genre_map(stored, ent.label_map(stored)))
 
 
 FILM_FACTS_SCHEMA = (
@@ -129,22 +125,30 @@ FILM_FACTS_SCHEMA = (
 )
 
 
+def row_digest(df: DataFrame) -> tuple[int, int | None]:
+    """Row count and order-free sum of row hashes; equal tables agree in both."""
+    return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)"))).first())
+
+
 def export_film_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write films (one gzip file) and labels (ten), read them back and report counts.
 
-    A read-back that differs from its source table in any row raises, so the
-    reported counts are only produced for a lossless round trip.
+    Rows are compared by count and by the sum of their hashes. A read-back that
+    differs from its source table raises, so the reported counts are only
+    produced for a lossless round trip.
     """
     out = work_path(spark, "film-json")
-    facts = films(spark, tables_dir)
-    lab = labels(spark, tables_dir)
+    stored = stored_entities(dump(spark, tables_dir), f"{out}/entities")
+    facts = ent.film_facts(ent.select_films(stored))
+    lab = ent.label_map(stored)
     write_json_lines(facts, f"{out}/films", files=1)
     write_json_lines(lab, f"{out}/labels", files=10)
     back_f = read_json_lines(spark, f"{out}/films", FILM_FACTS_SCHEMA)
     back_l = read_json_lines(spark, f"{out}/labels", "wikidata_id string, label string")
-    for src, back in ((facts, back_f), (lab, back_l)):
-        if src.exceptAll(back).limit(1).count() or back.exceptAll(src).limit(1).count():
-            raise ValueError("JSON round trip changed rows")
-    rows = [("films", len(data_files(spark, f"{out}/films")), back_f.count()),
-            ("labels", len(data_files(spark, f"{out}/labels")), back_l.count())]
+    rows = []
+    for name, source, back in (("films", facts, back_f), ("labels", lab, back_l)):
+        found = row_digest(back)
+        if found != row_digest(source):
+            raise ValueError(f"JSON round trip changed rows of {name}")
+        rows.append((name, len(data_files(spark, f"{out}/{name}")), found[0]))
     return spark.createDataFrame(rows, "output string, files int, rows bigint")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelcraft.config import work_path
 from reelcraft.operators import critics, curate
-from reelcraft.plans.catalog import raw_titles, run_curation
+from reelcraft.plans.catalog import raw_titles, run_curation, stored_titles
 from reelcraft.schemas import KIND_LAYOUTS, KINDS, RAW_TITLE_CSV, TABLE_KEYS, TABLE_SCHEMAS
 from reelcraft.sources.files import read_csv, write_csv
 from reelcraft.sources.store import SnapshotStore
@@ -24,7 +24,7 @@ def export_kinds(titles_path: str, spark: SparkSession, out_dir: str) -> dict[st
     ``titles_path`` is a curated titles table partitioned by kind, so each
     export reads only its own partition.
     """
-    stored = spark.read.parquet(titles_path)
+    stored = stored_titles(spark, titles_path)
     paths = {}
     for kind in KINDS:
         path = f"{out_dir}/{kind}"
@@ -40,7 +40,7 @@ def export_kind_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     export_kinds(cur["titles"], spark, f"{base}/csv")
     widths = spark.createDataFrame([(k, len(KIND_LAYOUTS[k].fields)) for k in KINDS],
                                    "kind string, columns_written int")
-    counts = spark.read.parquet(cur["titles"]).groupBy("kind").agg(
+    counts = read_kind_exports(spark, f"{base}/csv").groupBy("kind").agg(
         F.count(F.lit(1)).alias("rows_written"))
     return counts.join(F.broadcast(widths), "kind").select("kind", "rows_written", "columns_written")
 
@@ -97,11 +97,14 @@ def create_tables(spark: SparkSession, database: str, location: str) -> list[str
 
 
 def create_title_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Declare the catalogue tables, then load them once and report what each holds."""
+    """Declare the catalogue tables, then load them once and report what each holds.
+
+    The titles are curated once and stored by kind; every table loads its own part.
+    """
     base = work_path(spark, "catalogue")
     database = "catalogue_" + base.rsplit("-", 1)[-1]
     names = create_tables(spark, database, f"{base}/db")
-    titles = curate.curate_titles(raw_titles(spark, tables_dir))
+    titles = stored_titles(spark, run_curation(raw_titles(spark, tables_dir), f"{base}/curation")["titles"])
     holdout = curate.curate_titles(read_table(spark, tables_dir, "holdout_titles"))
     sources = {k: curate.project_kind(titles, k) for k in KINDS}
     sources["holdout_movie"] = curate.project_kind(holdout, "movie")
@@ -122,27 +125,21 @@ def create_title_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load raw batches one after another into a keyed store; latest fetch per title id wins.
 
-    Batches load in order of their latest fetch. Each load merges the batch
-    into the current snapshot and writes the next snapshot, so no table is
-    overwritten while it is read; a manifest of loaded batches makes a
-    repeated load a no-op, and the merge itself is idempotent.
+    Batches are staged apart and load in order of their latest fetch, so each
+    load reads its own rows only. It merges them into the current snapshot and
+    writes the next one: no table is overwritten while it is read, and loading
+    a batch again changes nothing.
     """
     base = work_path(spark, "title-store")
     raw = raw_titles(spark, tables_dir)
     rows = curate.accepted_rows(raw).select(
         "title_id", "kind", "title", "year", "end_year", "votes", "score", "fetched_at", "batch")
-    rows = rows.checkpoint()
-    order = rows.groupBy("batch").agg(F.max("fetched_at").alias("t")).orderBy("t", "batch")
-    batches = [r["batch"] for r in order.collect()]
+    rows.write.partitionBy("batch").parquet(f"{base}/batches")
+    staged = spark.read.schema(rows.schema).parquet(f"{base}/batches")
+    order = staged.groupBy("batch").agg(F.max("fetched_at").alias("t")).orderBy("t", "batch")
     store = SnapshotStore(spark, f"{base}/table", ["title_id"], "fetched_at")
-    manifest = f"{base}/manifest"
-    loaded: set[str] = set()
-    for b in batches:
-        if b in loaded:
-            continue
-        store.upsert(rows.where(F.col("batch") == b).drop("batch"))
-        spark.createDataFrame([(b,)], "batch string").write.mode("append").parquet(manifest)
-        loaded.add(b)
+    for row in order.collect():
+        store.upsert(staged.where(F.col("batch").eqNullSafe(row["batch"])).drop("batch"))
     return store.read()
 
 

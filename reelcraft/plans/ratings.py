@@ -45,7 +45,8 @@ def user_rating_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kind_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ratings.kind_rating_stats(current_ratings(spark, tables_dir), titles(spark, tables_dir))
+    return ratings.kind_rating_stats(
+        current_ratings(spark, tables_dir), titles(spark, tables_dir, "kind", "title_id"))
 
 
 def critic_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,4 +71,4 @@ def load_critic_ratings(spark: SparkSession, tables_dir: str, store_path: str |
 
 def critic_vs_user_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     crit = critics.latest_critic_ratings(critic_feed(spark, tables_dir))
-    return critics.critic_vs_user_scores(titles(spark, tables_dir), crit)
+    return critics.critic_vs_user_scores(titles(spark, tables_dir, "kind", "title_id", "score"), crit)

@@ -15,7 +15,8 @@ MIN_DF = 10
 
 
 def plot_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cp.plot_corpus(titles(spark, tables_dir), cp.SHORT_STOP_WORDS)
+    return cp.plot_corpus(
+        titles(spark, tables_dir, "kind", "title_id", "title", "year", "score", "description"), cp.SHORT_STOP_WORDS)
 
 
 def prepare_plot_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

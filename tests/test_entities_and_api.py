@@ -60,8 +60,8 @@ def test_flatten_claims_values_in_order(spark):
 
 def test_dates_profit_and_film_selection(spark):
     ents = entities.entities(dump(spark))
-    flat, head = entities.flatten_claims(ents), entities.headers(ents)
-    facts = entities.film_facts(entities.select_films(flat, head)).collect()
+    flat = entities.flatten_claims(ents)
+    facts = entities.film_facts(entities.select_films(flat)).collect()
     assert [r["wikidata_id"] for r in facts] == ["Q1"]
     assert facts[0]["publication_date"] == dt.date(1999, 1, 1)
     assert facts[0]["made_profit"] is True and facts[0]["title_id"] == "tt0000001"
@@ -70,7 +70,7 @@ def test_dates_profit_and_film_selection(spark):
         F.transform("publication_date", entities._repaired_date).alias("d")).collect()[0]["d"]
     assert dates == [dt.date(2000, 5, 1), dt.date(1999, 1, 1), dt.date(2001, 2, 1), None]
     gm = {r["wikidata_id"]: r["genre_label"] for r in
-          entities.genre_map(flat, entities.label_map(head)).collect()}
+          entities.genre_map(flat, entities.label_map(flat)).collect()}
     assert gm == {"Q9": "drama film"}
 
 
