@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 
 
 class WordEncoder:
@@ -37,6 +38,12 @@ class WordEncoder:
         return ids
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this process, so that later tasks on a worker find its words known."""
+    return WordEncoder(path)
+
+
 def token_pieces(docs: DataFrame, capacity: int, end_id: int = 1, folder: str | None = None) -> DataFrame:
     """Pieces of every document: doc_id, piece (from 0), start, length and token_ids.
 
@@ -48,7 +55,7 @@ def token_pieces(docs: DataFrame, capacity: int, end_id: int = 1, folder: str |
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-        encoder = WordEncoder(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+        encoder = word_encoder(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
         end = np.array([end_id], "<u4").tobytes()
         step = 4 * capacity
         for batch in batches:
