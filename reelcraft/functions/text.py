@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,22 +46,30 @@ def split_ws(c: Column) -> Column:
     return F.filter(F.split(c, f"[{WS_CLASS}]"), lambda t: t != F.lit(""))
 
 
-# Named and numeric HTML entities decoded by html_text. The five XML entities
-# plus the few named ones the page templates use.
-HTML_ENTITIES = {
-    "&quot;": '"', "&#39;": "'", "&apos;": "'", "&lt;": "<", "&gt;": ">",
-    "&nbsp;": "\xa0", "&raquo;": "»", "&laquo;": "«", "&ndash;": "–",
-    "&mdash;": "—", "&hellip;": "…",
-}
+def _character(code: Column) -> Column:
+    """The character of a code point; the replacement character where there is none."""
+    valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    known = F.when(valid, code).otherwise(F.lit(0xFFFD))
+    return F.decode(F.unhex(F.lpad(F.hex(known), 8, "0")), "UTF-32")
+
+
+def _decode_reference(part: Column) -> Column:
+    """``part`` with the character reference that it starts with, if any, decoded."""
+    name = F.regexp_extract(part, r"^&(#[0-9]{1,9}|#[xX][0-9a-fA-F]{1,7}|[A-Za-z][A-Za-z0-9]*);", 1)
+    names = F.create_map(*[F.lit(x) for name, code in {**name2codepoint, "apos": 39}.items() for x in (name, chr(code))])
+    digits = F.regexp_extract(name, "([0-9a-fA-F]+)$", 1)
+    char = (
+        F.when(name.rlike("^#[xX]"), _character(F.conv(digits, 16, 10).cast("bigint")))
+        .when(name.startswith("#"), _character(digits.try_cast("bigint")))
+        .when(name != "", F.try_element_at(names, name))
+    )
+    return F.coalesce(F.concat(char, F.substr(part, F.length(name) + 3)), part)
 
 
 def decode_entities(c: Column) -> Column:
-    """Decode HTML character references; ``&amp;`` last so it is not decoded twice."""
-    out = c
-    for ent, ch in HTML_ENTITIES.items():
-        out = F.replace(out, F.lit(ent), F.lit(ch))
-    out = F.regexp_replace(out, r"&#(?:[xX]0*26|0*38);", "&")
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+    """Decode numeric and standard named HTML character references, each once."""
+    parts = F.transform(F.split(c, "(?=&)"), _decode_reference)
+    return F.when(c.contains("&"), F.array_join(parts, "")).otherwise(c)
 
 
 def html_text(c: Column) -> Column:

@@ -58,8 +58,10 @@ def parse_dump(dump: DataFrame) -> DataFrame:
     ``entity_id`` is null when it is invalid or has no id.
     """
     lines = dump.where(F.length("line") > 1)
-    v = F.try_parse_json(F.regexp_replace(F.col("line"), r",\z", ""))
-    parsed = lines.select("line_no", v.alias("v"))
+    # Read as the only element of an array, so that text after the value is an error.
+    only = F.try_parse_json(F.concat(F.lit("["), F.regexp_replace(F.col("line"), r",\z", ""), F.lit("]")))
+    parsed = lines.select("line_no", only.alias("only")).select("line_no", F.when(
+        F.try_variant_get("only", "$[1]", "variant").isNull(), F.try_variant_get("only", "$[0]", "variant")).alias("v"))
     is_object = F.startswith(F.schema_of_variant(F.col("v")), F.lit("OBJECT"))
     return parsed.select(
         "line_no", "v",

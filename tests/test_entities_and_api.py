@@ -58,6 +58,13 @@ def test_flatten_claims_values_in_order(spark):
     assert heads["Q1"]["label"] == "Film é" and heads["Q2"]["label"] is None
 
 
+def test_dump_lines_hold_one_json_value(spark):
+    lines = ['{"id":"Q1"},', '{"id":"Q2"} x', '{"id":"Q3"},{"id":"Q4"}', "[1]", "{", "{{"]
+    rows = spark.createDataFrame(list(enumerate(lines)), "line_no bigint, line string")
+    found = {r["line_no"]: (r["entity_id"], r["valid"]) for r in entities.parse_dump(rows).collect()}
+    assert found == {0: ("Q1", True), 1: (None, False), 2: (None, False), 3: (None, False), 5: (None, False)}
+
+
 def test_dates_profit_and_film_selection(spark):
     ents = entities.entities(dump(spark))
     flat = entities.flatten_claims(ents)
