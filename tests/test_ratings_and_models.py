@@ -8,6 +8,7 @@ import statistics
 from pyspark.sql import functions as F
 
 from reelcraft.operators import models, ordering, ratings
+from reelcraft.plans.models import recommend_ratings
 from reelcraft.schemas import USER_RATINGS
 
 
@@ -121,3 +122,13 @@ def test_number_within_matches_a_sort(spark):
         grp = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], -r[2], r[3]))
         want.update({(g, i + 1): r[3] for i, r in enumerate(grp)})
     assert got == want
+
+
+def test_recommender_takes_ids_above_the_int_range(spark, tmp_path):
+    big = 3_000_000_000
+    rows = spark.range(400).selectExpr(
+        f"{big} + id % 20 as user_id", f"{big} + id div 20 as movie_id", "cast(1 + id % 5 as double) as rating",
+        "timestamp_seconds(id) as rated_at")
+    rows.write.parquet(f"{tmp_path}/user_ratings.parquet")
+    found = recommend_ratings(spark, str(tmp_path)).collect()
+    assert found and all(r["user_id"] >= big and r["movie_id"] >= big for r in found)
