@@ -22,7 +22,6 @@ from reelcraft.llm.graph import components
 from reelcraft.llm.text import broadcast_if_small, let, lower_ascii, saved, split_words
 
 SPARE_RANGES = 6
-MIN_MEETINGS = 3
 TILE_SHINGLES = 1_000_000
 BITMAP_BITS = 4096
 
@@ -66,10 +65,9 @@ def range_keys(shingles: np.ndarray, band: int, firsts: np.ndarray, percent: int
 def families(sets: DataFrame, percent: int) -> DataFrame:
     """(node, component) for all sets that may link with another one.
 
-    On every range, each set meets the first of those that agree there. Sets
-    that share a passage may do so once or twice; linked ones agree on
-    SPARE_RANGES ranges at the least, mostly on a third of all, so that
-    MIN_MEETINGS tell them apart before families grow together.
+    On every range, each set meets the first of those that agree there. One
+    meeting is enough: linked sets may share a single key, and on each range
+    another set can come first.
     """
     firsts = size_bands(percent)
 
@@ -88,8 +86,7 @@ def families(sets: DataFrame, percent: int) -> DataFrame:
 
     rows = sets.select("node", "shingles").mapInPandas(keyed, "key bigint, node bigint")
     first = F.first("node").over(Window.partitionBy("key").orderBy("node"))
-    met = rows.withColumn("a", first).where("a <> node").groupBy("a", F.col("node").alias("b")).count()
-    return components(met.where(F.col("count") >= MIN_MEETINGS))
+    return components(rows.withColumn("a", first).where("a <> node").select("a", F.col("node").alias("b")))
 
 
 def tiles(members: DataFrame, percent: int) -> DataFrame:
