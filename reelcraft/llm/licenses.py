@@ -41,6 +41,20 @@ NOTICES = [
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
 ]
 
+# GNU notices differ in few words only, so the three words that name the license and its version must be there.
+GNU_NOTICE = ("under the terms of the {} public license as published by the free software foundation"
+              " either version {} of the license")
+NAMING = {}
+for label, name, version, naming in [
+    ("agpl-3", "gnu affero general", "3", ["gnu affero general", "version 3 of"]),
+    ("gpl-2", "gnu general", "2", ["gnu general public", "version 2 of"]),
+    ("gpl-3", "gnu general", "3", ["gnu general public", "version 3 of"]),
+    ("lgpl-2.1", "gnu lesser general", "2 1", ["gnu lesser general", "version 2 1"]),
+    ("lgpl-3", "gnu lesser general", "3", ["gnu lesser general", "version 3 of"]),
+]:
+    NOTICES.append((label, GNU_NOTICE.format(name, version)))
+    NAMING[NOTICES[-1][1]] = naming
+
 
 def grams(words: Column) -> Column:
     """Hashes of all rolling windows of three words."""
@@ -52,10 +66,12 @@ def grams(words: Column) -> Column:
 def template_grams(spark: SparkSession, phrases: list[tuple[str, str]],
                    notices: list[tuple[str, str]]) -> DataFrame:
     """One row per gram place of every template; as small as the template texts."""
-    rows = [(i, label, text, i < len(phrases)) for i, (label, text) in enumerate([*phrases, *notices])]
-    templates = spark.createDataFrame(rows, "template int, label string, text string, is_phrase boolean")
+    naming = lambda text: [text[:text.index(words)].count(" ") for words in NAMING.get(text, [])]
+    rows = [(i, label, text, i < len(phrases), naming(text)) for i, (label, text) in enumerate([*phrases, *notices])]
+    templates = spark.createDataFrame(
+        rows, "template int, label string, text string, is_phrase boolean, naming array<int>")
     placed = templates.withColumn("grams", grams(split_words(F.col("text"), SEPARATORS)))
-    return placed.select("template", "label", "is_phrase", F.size("grams").alias("template_grams"),
+    return placed.select("template", "label", "is_phrase", "naming", F.size("grams").alias("template_grams"),
                          F.posexplode("grams").alias("template_place", "gram"))
 
 
@@ -66,7 +82,7 @@ def license_spans(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES,
 
     ``cover`` is the share of the template's grams that the span holds. Phrases
     need all of them on one diagonal; notices need ``min_cover`` over diagonals
-    at most ``slack`` words apart.
+    at most ``slack`` words apart, and all grams that name the license.
     """
     spark = docs.sparkSession
     words = split_words(lower_ascii(F.col("text")), SEPARATORS)
@@ -74,10 +90,12 @@ def license_spans(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES,
         docs.select("doc_id", F.posexplode(grams(words)).alias("place", "gram"))
         .join(F.broadcast(template_grams(spark, phrases, notices)), "gram")
     )
-    template = ["doc_id", "template", "label", "is_phrase", "template_grams"]
+    template = ["doc_id", "template", "label", "is_phrase", "template_grams", "naming"]
+    names = F.array_contains("naming", F.col("template_place"))
     diagonals = (
         hits.groupBy(*template, (F.col("place") - F.col("template_place")).alias("diagonal"))
-        .agg(F.count("*").alias("votes"), F.min("place").alias("first"), F.max("place").alias("last"))
+        .agg(F.count("*").alias("votes"), F.min("place").alias("first"), F.max("place").alias("last"),
+             F.collect_set(F.when(names, F.col("template_place"))).alias("named"))
         .where(~F.col("is_phrase") | (F.col("votes") == F.col("template_grams")))
     )
     in_order = Window.partitionBy("doc_id", "template").orderBy("diagonal")
@@ -86,7 +104,9 @@ def license_spans(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES,
         diagonals.withColumn("starts", apart.cast("int"))
         .withColumn("span", F.sum("starts").over(in_order))
         .groupBy(*template, "span")
-        .agg(F.sum("votes").alias("votes"), F.min("first").alias("first_word"), F.max("last").alias("last_gram"))
+        .agg(F.sum("votes").alias("votes"), F.min("first").alias("first_word"), F.max("last").alias("last_gram"),
+             F.flatten(F.collect_list("named")).alias("named"))
+        .where(F.size(F.array_except("naming", "named")) == 0)
     )
     length = F.col("last_gram") - F.col("first_word") + 1
     return merged.select(

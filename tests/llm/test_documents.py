@@ -60,6 +60,18 @@ def test_license_phrases_and_notices(docs):
     assert rows[0].labels == "" and rows[0].score == 0 and rows[0].first_word is None
 
 
+@pytest.mark.parametrize("label, name, version", [
+    ("gpl-2", "GNU General Public License", "2"), ("gpl-3", "GNU General Public License", "3"),
+    ("lgpl-2.1", "GNU Lesser General Public License", "2.1"), ("lgpl-3", "GNU Lesser General Public License", "3"),
+    ("agpl-3", "GNU Affero General Public License", "3")])
+def test_published_gnu_notices(spark, label, name, version):
+    notice = (f"This program is free software: you can redistribute it and/or modify\nit under the terms of the {name} as"
+              f" published by\nthe Free Software Foundation, either version {version} of the License, or\n"
+              "(at your option) any later version.")
+    row = licenses.scan_licenses(spark.createDataFrame([(1, notice)], "doc_id bigint, text string")).first()
+    assert (row.labels, row.base_labels) == (label, "")
+
+
 def test_secret_spans_match_a_full_search(docs):
     rules = {r.kind: (order, r) for order, r in enumerate(secret_rules.RULES)}
     for row in secret_rules.find_secrets(docs).collect():
