@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcraft.llm import (
-    brown, jaccard, licenses, lines, mixing, neighbours, packing, quality, secret_rules, tokens, toxicity,
+    alignment, brown, jaccard, licenses, lines, mixing, neighbours, packing, quality, secret_rules, tokens, toxicity,
 )
 from reelcraft.llm.text import saved, table
 
@@ -83,3 +83,8 @@ def group_similar(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one, and the places of those lines."""
     return lines.drop_repeated_lines(table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of two tokenizers that end together in every document, and how usual their pairs are."""
+    return alignment.weigh_links(alignment.align_documents(table(spark, tables_dir, "documents")))
