@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import os
 from base64 import b64decode
+from collections.abc import Iterator
 from functools import cached_property, lru_cache
 from hashlib import sha256
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame
@@ -31,7 +32,7 @@ PIECE_FILE = "piece_bpe_32k.model"
 BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG_TEXT = 500_000
 PIECE_TOKENS = 1 << 16
-BATCH_CHARS = 1 << 22
+BATCH_CHARS = 1 << 19
 
 
 class Vocabulary:
@@ -117,12 +118,12 @@ def shared_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def align(texts: list[str], first: Vocabulary, second: Vocabulary) -> pd.DataFrame:
-    """n_a, n_b, n_groups, groups_sha256 and links of every text.
+def align(texts: list[str | None], first: Vocabulary, second: Vocabulary) -> dict[str, pa.Array]:
+    """Columns n_a, n_b, n_groups, groups_sha256 and links, with a row for every text.
 
     A link is the id of ``first`` times 2**32 plus that of ``second``.
     """
-    ids = []
+    ids, texts = [], [text or "" for text in texts]
     for text, *pair in zip(texts, first.encode(texts), second.encode(texts)):
         whole = text and all(b"".join(map(side.tokens.__getitem__, tokens)) == (" " + text).encode()
                              for side, tokens in zip((first, second), pair))
@@ -140,11 +141,12 @@ def align(texts: list[str], first: Vocabulary, second: Vocabulary) -> pd.DataFra
 
     ends = np.cumsum(counts, axis=0)
     groups = np.searchsorted(at_a, ends[:, 0])
-    links = np.split(a[at_a] << 32 | b[at_b], groups[:-1])
     pieces = ["".join(part)[:-1] for part in np.split(listing, ends.sum(axis=1)[:-1])]
-    return pd.DataFrame({
-        "n_a": counts[:, 0], "n_b": counts[:, 1], "n_groups": np.diff(groups, prepend=0),
-        "groups_sha256": [sha256(piece.encode()).hexdigest() if piece else "" for piece in pieces], "links": links})
+    links = pa.ListArray.from_arrays(pa.array(np.append(0, groups), "int32"), pa.array(a[at_a] << 32 | b[at_b]))
+    return {
+        "n_a": pa.array(counts[:, 0]), "n_b": pa.array(counts[:, 1]), "n_groups": pa.array(np.diff(groups, prepend=0)),
+        "groups_sha256": pa.array([sha256(piece.encode()).hexdigest() if piece else "" for piece in pieces], "string"),
+        "links": links}
 
 
 def align_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
@@ -154,14 +156,18 @@ def align_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
     give back byte for byte. Executors look for the tokenizer files in
     ``folder``, or else in their TOKENIZER_DIR. A text is never cut.
     """
-    @F.pandas_udf("n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, links array<bigint>")
-    def run(texts: pd.Series) -> pd.DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = tokenizers(folder or os.environ["TOKENIZER_DIR"])
-        texts = texts.fillna("")
-        parts = texts.groupby(texts.str.len().cumsum() // BATCH_CHARS)
-        return pd.concat([align(part.tolist(), *pair) for _, part in parts])
-
-    return docs.select("doc_id", run("text").alias("_aligned")).select("doc_id", "_aligned.*")
+        for batch in batches:
+            sizes = np.array([len(text or "") for text in batch["text"].to_pylist()], "int64")
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // BATCH_CHARS)) + 1
+            for start, end in zip([0, *cuts], [*cuts, len(batch)]):
+                part = batch.slice(start, end - start)
+                yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], **align(part["text"].to_pylist(), *pair)})
+
+    kind = dict(docs.dtypes)["doc_id"]
+    return docs.select("doc_id", "text").mapInArrow(
+        run, f"doc_id {kind}, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, links array<bigint>")
 
 
 def weigh_links(aligned: DataFrame) -> DataFrame:
