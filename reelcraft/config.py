@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -46,6 +46,17 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/reelcraft/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint root and read from there.
+
+    Steps that use it more than once neither repeat the work behind it nor
+    depend on the executors that did it.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of one input table inside a folder of Parquet tables."""
     return os.path.join(tables_dir, f"{name}.parquet")

@@ -61,21 +61,25 @@ def vocabulary(corpus: DataFrame, size: int = 5000, min_df: int = 10) -> DataFra
                          F.col("term_count").cast("bigint"), F.col("doc_count").cast("bigint"))
 
 
-def count_vectors(corpus: DataFrame, vocab: DataFrame) -> DataFrame:
+def count_vectors(corpus: DataFrame, vocab: DataFrame, document: str = "title_id") -> DataFrame:
     """Long-form counts of vocabulary words per document (only counts above zero)."""
-    words = corpus.select("kind", "title_id", F.explode("words").alias("term"))
+    words = corpus.select("kind", document, F.explode("words").alias("term"))
     inv = F.broadcast(vocab.select("kind", "term"))
-    return words.join(inv, ["kind", "term"]).groupBy("kind", "title_id", "term") \
+    return words.join(inv, ["kind", "term"]).groupBy("kind", document, "term") \
         .agg(F.count(F.lit(1)).alias("count"))
 
 
-def tf_idf(corpus: DataFrame, counts: DataFrame) -> DataFrame:
-    """count x ln((N + 1) / (df + 1)), N counting every document of the kind, empty ones too."""
+def tf_idf(corpus: DataFrame, vocab: DataFrame, document: str = "title_id") -> DataFrame:
+    """count x ln((N + 1) / (df + 1)), N counting every document of the kind, empty ones too.
+
+    df comes with the vocabulary, which is small, so that no count is shuffled
+    to a term that many documents share.
+    """
     n_docs = corpus.groupBy("kind").agg(F.count(F.lit(1)).alias("N"))
-    dfreq = counts.groupBy("kind", "term").agg(F.count(F.lit(1)).alias("df"))
-    j = counts.join(dfreq, ["kind", "term"]).join(F.broadcast(n_docs), "kind")
-    weight = F.col("count") * F.log((F.col("N") + 1) / (F.col("df") + 1))
-    return j.select("kind", "title_id", "term", weight.alias("weight"))
+    idf = vocab.join(F.broadcast(n_docs), "kind").select(
+        "kind", "term", F.log((F.col("N") + 1) / (F.col("doc_count") + 1)).alias("idf"))
+    return count_vectors(corpus, vocab, document).join(F.broadcast(idf), ["kind", "term"]).select(
+        "kind", document, "term", (F.col("count") * F.col("idf")).alias("weight"))
 
 
 def fit_topics(corpus: DataFrame, vocab_terms: list[str], k: int = 10, max_iter: int = 100,

@@ -7,7 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelcraft.config import stored
 from reelcraft.operators import corpus as cp
+from reelcraft.operators import similar
 from reelcraft.plans.catalog import titles
 
 VOCAB_SIZE = 5000
@@ -38,18 +40,25 @@ def count_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = plot_corpus(spark, tables_dir)
-    counts = cp.count_vectors(corpus, cp.vocabulary(corpus, VOCAB_SIZE, MIN_DF))
-    return cp.tf_idf(corpus, counts)
+    return cp.tf_idf(corpus, cp.vocabulary(corpus, VOCAB_SIZE, MIN_DF))
+
+
+def similar_plots(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` titles of the same kind with the most similar plots, for every title."""
+    corpus = stored(plot_corpus(spark, tables_dir).select("kind", "title_id", "title", "words"), "plot-corpus")
+    weights = cp.tf_idf(corpus, cp.vocabulary(corpus, VOCAB_SIZE, MIN_DF), "title")
+    return similar.closest_documents(weights, "title", k).withColumnsRenamed(
+        {"closest": "similar_title", "position": "similar_rank"})
 
 
 def plot_topics(spark: SparkSession, tables_dir: str, k: int = 10, max_iter: int = 100) -> DataFrame:
     """Ten LDA topics per kind over all of that kind's plots; five words per topic.
 
-    The corpus is checkpointed once; each kind's model is a separate
+    The corpus is stored once; each kind's model is a separate
     distributed fit over that kind's documents. Only the vocabulary (at most
     VOCAB_SIZE terms per kind) reaches the driver.
     """
-    corpus = plot_corpus(spark, tables_dir).select("kind", "title_id", "words").checkpoint()
+    corpus = stored(plot_corpus(spark, tables_dir).select("kind", "title_id", "title", "words"), "plot-corpus")
     vocab = cp.vocabulary(corpus, VOCAB_SIZE, MIN_DF)
     terms: dict[str, list[str]] = {}
     for row in vocab.orderBy("kind", "term_rank").select("kind", "term").collect():

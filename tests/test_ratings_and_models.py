@@ -8,7 +8,7 @@ import statistics
 from pyspark.sql import functions as F
 
 from reelcraft.operators import models, ordering, ratings
-from reelcraft.plans.models import recommend_ratings
+from reelcraft.plans.models import recommend_ratings, recommend_unseen_movies
 from reelcraft.schemas import USER_RATINGS
 
 
@@ -132,3 +132,19 @@ def test_recommender_takes_ids_above_the_int_range(spark, tmp_path):
     rows.write.parquet(f"{tmp_path}/user_ratings.parquet")
     found = recommend_ratings(spark, str(tmp_path)).collect()
     assert found and all(r["user_id"] >= big and r["movie_id"] >= big for r in found)
+
+
+def test_recommendations_leave_out_rated_movies(spark, tmp_path):
+    rnd, big = random.Random(6), 3_000_000_000
+    rated = {(big + user, big + movie) for user in range(12) for movie in rnd.sample(range(30), [1, 3, 17, 25, 30][user % 5])}
+    rows = [(user, movie, rnd.randrange(1, 11) / 2, dt.datetime(2019, 1, 1)) for user, movie in rated]
+    spark.createDataFrame(rows, USER_RATINGS).write.parquet(f"{tmp_path}/user_ratings.parquet")
+    found = recommend_unseen_movies(spark, str(tmp_path)).collect()
+    movies = {movie for _, movie in rated}
+    for user in {user for user, _ in rated}:
+        own = sorted((r.rec_rank, r.movie_id, r.prediction) for r in found if r.user_id == user)
+        unseen = movies - {movie for other, movie in rated if other == user}
+        assert [rank for rank, _, _ in own] == list(range(1, min(10, len(unseen)) + 1))
+        assert len({movie for _, movie, _ in own}) == len(own) and {movie for _, movie, _ in own} <= unseen
+        predictions = [p for _, _, p in own]
+        assert predictions == sorted(predictions, reverse=True) and all(map(math.isfinite, predictions))
