@@ -69,13 +69,17 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(f"{path.rstrip('/')}/{n}" for n in names if not n.startswith(("_", ".")))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears under its name only when it is complete."""
+    fs, target = _fs(spark, path)
+    part = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}")
+    out = fs.create(part, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.rename(part, target):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole text of a small file."""
+    return spark.read.text(path, wholetext=True).first()[0]

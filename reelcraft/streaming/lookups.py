@@ -4,7 +4,7 @@ Each micro-batch of cached answers is classified, then reduced together with
 the stored result by the same per-title reduction as the batch job (latest
 answer wins, ties by status preference, ``answered`` ORed). The reduction is
 associative and commutative, so any arrival order — late answers included —
-ends in the batch result; each epoch writes a new snapshot, so a replayed
+ends in the batch result; each epoch is a version of the store, so a replayed
 epoch is a no-op.
 """
 
@@ -15,34 +15,20 @@ from pyspark.sql import functions as F
 
 from reelcraft.operators import api
 from reelcraft.schemas import API_RESPONSES
-from reelcraft.sources.store import attempt_path, complete_versions
-from reelcraft.streaming.common import file_stream, run_until_drained
+from reelcraft.sources.store import SnapshotStore
+from reelcraft.streaming.common import file_stream, run_until_drained, store_sink
 
-COLUMNS = ["title_id", "status", "fetched_at", "answered"]
 
-
-def _sink(spark: SparkSession, out_dir: str):
-    path = f"{out_dir}/status"
-
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        version = epoch_id + 1
-        done = complete_versions(spark, path)
-        if version in done:
-            return
-        rows = api.with_status(batch).select("title_id", "status", "fetched_at",
-                                             F.col("final").alias("answered"))
-        if done:
-            rows = spark.read.parquet(done[max(done)]).select(*COLUMNS).unionByName(rows)
-        api.reduce_status(rows).write.mode("errorifexists").parquet(attempt_path(path, version))
-    return merge
+def status_store(spark: SparkSession, out_dir: str) -> SnapshotStore:
+    return SnapshotStore(spark, f"{out_dir}/status", ["title_id"], reduce=api.reduce_status)
 
 
 def run_lookup_stream(spark: SparkSession, landing: str, out_dir: str, max_files: int = 4) -> None:
-    answers = file_stream(spark, landing, API_RESPONSES, max_files)
-    run_until_drained(answers.writeStream.foreachBatch(_sink(spark, out_dir))
+    answers = api.with_status(file_stream(spark, landing, API_RESPONSES, max_files)).select(
+        "title_id", "status", "fetched_at", F.col("final").alias("answered"))
+    run_until_drained(answers.writeStream.foreachBatch(store_sink(status_store(spark, out_dir)))
                       .option("checkpointLocation", f"{out_dir}/_checkpoints/status"))
 
 
 def streamed_status(spark: SparkSession, out_dir: str) -> DataFrame:
-    done = complete_versions(spark, f"{out_dir}/status")
-    return spark.read.parquet(done[max(done)]).select(*COLUMNS)
+    return status_store(spark, out_dir).read()

@@ -39,9 +39,8 @@ def _sink(spark: SparkSession, out_dir: str):
         pairs.upsert(rows, version=version)
         if version in stats.versions():
             return
-        current = spark.read.parquet(pairs.current_path())
         touched = rows.select("movie_id").distinct()
-        fresh = ratings.movie_rating_stats(current.join(touched, "movie_id", "left_semi"))
+        fresh = ratings.movie_rating_stats(pairs.read().join(touched, "movie_id", "left_semi"))
         stats.upsert(fresh.withColumn("epoch", F.lit(version)), version=version)
     return merge
 

@@ -4,6 +4,8 @@ import datetime as dt
 import gzip
 import os
 
+from pyspark.sql import functions as F
+
 from reelcraft.plans import exports
 from reelcraft.sources.files import read_csv, write_csv
 from reelcraft.sources.store import SnapshotStore
@@ -38,6 +40,28 @@ def test_snapshot_upsert_replaces_by_key_and_is_idempotent(spark, tmp_path):
     assert store.versions() == [1, 2, 3, 4]
 
 
+def test_upsert_writes_only_the_buckets_of_its_keys(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / "s"), ["k"], order=lambda: [-F.col("v")], buckets=8)
+    store.upsert(spark.createDataFrame([], "k long, v int"))
+    assert store.read().isEmpty() and store.read().columns == ["k", "v"]
+    store.upsert(spark.range(100).selectExpr("id as k", "0 as v"))
+    before = store.current()["folders"]
+    store.upsert(spark.createDataFrame([(5, 1)] * 50 + [(5, 3), (None, 2)], "k long, v int"))
+    after = store.current()["folders"]
+    assert len(before) == 8 and 1 <= sum(before[b] != after[b] for b in before) <= 2
+    files = [len([f for f in os.listdir(f"{store.path}/{folder}") if f.endswith(".parquet")]) for folder in after.values()]
+    assert files == [1] * 8
+    rows = {r.k: r.v for r in store.read().collect()}
+    assert rows == {**dict.fromkeys(range(100), 0), 5: 3, None: 2} and store.read().count() == 101
+
+
+def test_store_may_combine_the_rows_of_a_key(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / "s"), ["k"], reduce=lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")))
+    for rows in ([("a", 3), ("b", 1)], [("a", 2), ("b", 5)]):
+        store.upsert(spark.createDataFrame(rows, "k string, v int"))
+    assert sorted(map(tuple, store.read().collect())) == [("a", 3), ("b", 5)]
+
+
 def test_reshard_respects_cap_and_keeps_every_line(spark, tmp_path):
     lines = [(i, ("x" * (i % 37)) + f" line {i}") for i in range(1, 400)]
     df = spark.createDataFrame(lines, "line_no long, line string")
