@@ -20,6 +20,16 @@ def keyless_rows(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("title_id").isNull() | F.col("critic_site_id").isNull())
 
 
+def counted_rows(rows: DataFrame) -> DataFrame:
+    """The different rows, each with ``copies``, how often it occurs."""
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def most_copies(rows: DataFrame) -> DataFrame:
+    """Counted rows of several loads as one: a feed loaded again adds nothing."""
+    return rows.groupBy(*[c for c in rows.columns if c != "copies"]).agg(F.max("copies").alias("copies"))
+
+
 def latest_critic_ratings(feed: DataFrame) -> DataFrame:
     """One row per (title_id, critic_site_id): the values of the newest record.
 

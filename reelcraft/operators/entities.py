@@ -17,33 +17,33 @@ from pyspark.sql import functions as F
 # The 28 film properties read from the dump: output column and property id.
 FILM_PROPERTIES = [
     ("instance_of", "P31"),
-    ("title_id", "P345"),
-    ("critic_site_id", "P1258"),
-    ("review_site_id", "P1712"),
-    ("api_id", "P3302"),
+    ("subclass_of", "P279"),
     ("title", "P1476"),
-    ("publication_date", "P577"),
+    ("main_subject", "P921"),
     ("genre", "P136"),
+    ("country_of_origin", "P495"),
+    ("publication_date", "P577"),
     ("director", "P57"),
     ("screenwriter", "P58"),
-    ("composer", "P86"),
-    ("based_on", "P144"),
     ("cast_member", "P161"),
-    ("series", "P179"),
-    ("production_company", "P272"),
-    ("subclass_of", "P279"),
-    ("director_of_photography", "P344"),
+    ("box_office", "P2142"),
+    ("cost", "P2130"),
+    ("title_id", "P345"),
+    ("critic_site_id", "P1258"),
+    ("review_site_id", "P1712"),
+    ("api_title_id", "P3302"),
+    ("based_on", "P144"),
     ("original_language", "P364"),
-    ("country_of_origin", "P495"),
-    ("voice_actor", "P725"),
-    ("distributor", "P750"),
     ("narrative_location", "P840"),
-    ("filming_location", "P915"),
-    ("main_subject", "P921"),
+    ("director_of_photography", "P344"),
     ("film_editor", "P1040"),
+    ("filming_location", "P915"),
+    ("series", "P179"),
+    ("voice_actor", "P725"),
     ("executive_producer", "P1431"),
-    ("cost", "P2130"),
-    ("box_office", "P2142"),
+    ("composer", "P86"),
+    ("production_company", "P272"),
+    ("distributor", "P750"),
 ]
 MONEY_PROPERTIES = {"cost", "box_office"}
 CLAIMS_TYPE = "map<string, array<struct<mainsnak: struct<datavalue: struct<value: variant>>>>>"
@@ -55,8 +55,11 @@ def parse_dump(dump: DataFrame) -> DataFrame:
 
     Lines of length at most one (the array brackets) are dropped and one
     trailing comma is removed. ``v`` is null when the line is not valid JSON;
-    ``entity_id`` is null when it is invalid or has no id.
+    ``entity_id`` is null when it is invalid or has no id. Of a key that an
+    object repeats, the last value counts; Spark takes that choice from the
+    session, so it is set there.
     """
+    dump.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     lines = dump.where(F.length("line") > 1)
     # Read as the only element of an array, so that text after the value is an error.
     only = F.try_parse_json(F.concat(F.lit("["), F.regexp_replace(F.col("line"), r",\z", ""), F.lit("]")))

@@ -10,11 +10,6 @@ from reelcraft.operators import entities as ent
 from reelcraft.sources.files import data_files, read_json_lines, write_json_lines
 from reelcraft.sources.tables import read_table
 
-CLAIM_COLUMNS = [
-    "entity_id", "instance_of", "title_id", "critic_site_id", "review_site_id", "title",
-    "publication_date", "genre", "director", "cast_member", "country_of_origin", "box_office", "cost",
-]
-
 
 def dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "entity_dump")
@@ -34,7 +29,8 @@ def entity_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flatten_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flattened claims, written as the Parquet entity table, then read back."""
-    return stored_entities(dump(spark, tables_dir), work_path(spark, "entities")).select(*CLAIM_COLUMNS)
+    return stored_entities(dump(spark, tables_dir), work_path(spark, "entities")).drop(
+        "label", "enwiki_title", "skipped_values")
 
 
 def select_film_entities(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelcraft.config import work_path
 from reelcraft.operators import critics, ratings
 from reelcraft.plans.catalog import titles
+from reelcraft.schemas import TABLE_SCHEMAS
 from reelcraft.sources.store import SnapshotStore
 from reelcraft.sources.tables import read_table
 
@@ -53,16 +54,21 @@ def critic_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "critic_ratings")
 
 
+def refused_ratings(spark: SparkSession, store_path: str) -> SnapshotStore:
+    """The quarantine beside a ratings table: feed rows without a full key, and their copies."""
+    return SnapshotStore(spark, f"{store_path}/quarantine", TABLE_SCHEMAS["critic_ratings"].names, reduce=critics.most_copies)
+
+
 def load_critic_ratings(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
-    """Upsert the feed into the keyed ratings table; quarantine rows without a key.
+    """Upsert the feed into the keyed ratings table; count and quarantine rows without a key.
 
     The store keeps one row per (title_id, critic_site_id), the newest
-    record winning, and every load writes a new snapshot, so loading the
-    same feed twice leaves the table unchanged.
+    record winning. The quarantine holds each refused row once, with its
+    number of copies. Loading the same feed twice changes neither.
     """
     feed = critic_feed(spark, tables_dir)
     base = store_path or work_path(spark, "critic-ratings")
-    critics.keyless_rows(feed).write.mode("append").parquet(f"{base}/quarantine")
+    refused_ratings(spark, base).upsert(critics.counted_rows(critics.keyless_rows(feed)))
     store = SnapshotStore(spark, f"{base}/table", critics.CRITIC_KEYS, "updated_at")
     store.upsert(critics.keyed_rows(feed))
     cols = [*critics.CRITIC_KEYS, *critics.CRITIC_MEASURES, "updated_at"]

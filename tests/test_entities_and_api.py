@@ -53,13 +53,14 @@ def test_flatten_claims_values_in_order(spark):
     assert f["title_id"] == ["tt0000001", "tt0000002"]
     assert f["genre"] == ["Q9", "Q8"] and f["skipped_values"] == 1
     assert f["box_office"][0]["amount"] == decimal.Decimal("16777217") and f["box_office"][0]["unit"] == "Q4"
+    assert list(f.asDict())[3:-1] == [name for name, _ in entities.FILM_PROPERTIES] and len(entities.FILM_PROPERTIES) == 28
     assert flat["Q2"]["genre"] is None and flat["Q5"]["title_id"] is None
     heads = {r["entity_id"]: r for r in entities.headers(entities.entities(dump(spark))).collect()}
     assert heads["Q1"]["label"] == "Film é" and heads["Q2"]["label"] is None
 
 
 def test_dump_lines_hold_one_json_value(spark):
-    lines = ['{"id":"Q1"},', '{"id":"Q2"} x', '{"id":"Q3"},{"id":"Q4"}', "[1]", "{", "{{"]
+    lines = ['{"id":"Q0","id":"Q1"},', '{"id":"Q2"} x', '{"id":"Q3"},{"id":"Q4"}', "[1]", "{", "{{"]
     rows = spark.createDataFrame(list(enumerate(lines)), "line_no bigint, line string")
     found = {r["line_no"]: (r["entity_id"], r["valid"]) for r in entities.parse_dump(rows).collect()}
     assert found == {0: ("Q1", True), 1: (None, False), 2: (None, False), 3: (None, False), 5: (None, False)}

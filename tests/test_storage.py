@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from reelcraft.plans import exports
+from reelcraft.plans import exports, ratings
 from reelcraft.sources.files import read_csv, write_csv
 from reelcraft.sources.store import SnapshotStore
 
@@ -62,6 +62,18 @@ def test_store_may_combine_the_rows_of_a_key(spark, tmp_path):
     assert sorted(map(tuple, store.read().collect())) == [("a", 3), ("b", 5)]
 
 
+def test_critic_feed_counts_rows_without_a_key(spark, tmp_path):
+    t0 = dt.datetime(2020, 1, 1)
+    rows = [("tt1", "m/a", 4.0, t0), ("tt1", "m/a", 5.0, t0 + dt.timedelta(1)), (None, "m/b", 1.0, t0), (None, "m/b", 1.0, t0), ("tt2", None, 2.0, t0)]
+    spark.createDataFrame(rows, "title_id string, critic_site_id string, critic_average double, updated_at timestamp").write.parquet(
+        f"{tmp_path}/critic_ratings.parquet")
+    for _ in range(2):  # a repeated load changes nothing
+        loaded = ratings.load_critic_ratings(spark, str(tmp_path), f"{tmp_path}/store").collect()
+        assert [(r.title_id, r.critic_average) for r in loaded] == [("tt1", 5.0)]
+        refused = ratings.refused_ratings(spark, f"{tmp_path}/store").read().collect()
+        assert sorted((r.title_id or "", r.critic_site_id or "", r.copies) for r in refused) == [("", "m/b", 2), ("tt2", "", 1)]
+
+
 def test_reshard_respects_cap_and_keeps_every_line(spark, tmp_path):
     lines = [(i, ("x" * (i % 37)) + f" line {i}") for i in range(1, 400)]
     df = spark.createDataFrame(lines, "line_no long, line string")
