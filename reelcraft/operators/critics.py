@@ -20,16 +20,6 @@ def keyless_rows(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("title_id").isNull() | F.col("critic_site_id").isNull())
 
 
-def counted_rows(rows: DataFrame) -> DataFrame:
-    """The different rows, each with ``copies``, how often it occurs."""
-    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
-
-
-def most_copies(rows: DataFrame) -> DataFrame:
-    """Counted rows of several loads as one: a feed loaded again adds nothing."""
-    return rows.groupBy(*[c for c in rows.columns if c != "copies"]).agg(F.max("copies").alias("copies"))
-
-
 def latest_critic_ratings(feed: DataFrame) -> DataFrame:
     """One row per (title_id, critic_site_id): the values of the newest record.
 
@@ -41,6 +31,21 @@ def latest_critic_ratings(feed: DataFrame) -> DataFrame:
                       [*CRITIC_MEASURES, "updated_at"])
 
 
+def highest_of_latest(feed: DataFrame) -> DataFrame:
+    """One row per (title_id, critic_site_id): each measure's highest value at the key's greatest time."""
+    highest = keyed_rows(feed).groupBy(*CRITIC_KEYS, "updated_at").agg(*[F.max(m).alias(m) for m in CRITIC_MEASURES])
+    return highest.groupBy(*CRITIC_KEYS).agg(F.max(F.struct("updated_at", *CRITIC_MEASURES)).alias("last")).select(
+        *CRITIC_KEYS, "last.*")
+
+
+def title_averages(feed: DataFrame) -> DataFrame:
+    """Per title id: its critic sites and the mean of their latest critic averages."""
+    last = F.max(F.struct("updated_at", "critic_average"))
+    sites = keyed_rows(feed).groupBy(*CRITIC_KEYS).agg(last.alias("last"))
+    return sites.groupBy("title_id").agg(
+        F.count(F.lit(1)).alias("critic_sites"), F.avg("last.critic_average").alias("critic_average"))
+
+
 def critic_vs_user_scores(titles: DataFrame, critics: DataFrame) -> DataFrame:
     """Per kind: pairs of a site score and an external critic average, their means and correlation."""
     scored = titles.where(F.col("score") > 0).select("title_id", "kind", "score")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcraft.functions.text import null_to_na, repair_dash, strip_ws
+from reelcraft.functions.text import WS_CLASS, null_to_na, repair_dash, strip_ws
 from reelcraft.functions.titles import (
     count_value, end_year, kind_of, release_year, runtime_minutes,
 )
@@ -223,6 +223,27 @@ def curate_legacy_titles(legacy: DataFrame) -> DataFrame:
     )
 
 
+def same_title(title: Column) -> Column:
+    """Equal for titles that differ only in case and in runs of white space."""
+    return F.lower(F.regexp_replace(title, f"[{WS_CLASS}]+", " "))
+
+
+def match_legacy_titles(legacy: DataFrame, raw: DataFrame) -> DataFrame:
+    """The current title id of each accepted legacy row, where just one fits.
+
+    Candidates have the same kind, year and title. Their number tells a title
+    without any from one that could be several; a wrong id is worse than none.
+    """
+    key = ["kind", "year", "same_title"]
+    keyed = lambda rows: accepted_rows(rows).withColumn("same_title", same_title(F.col("title")))
+    ids = keyed(raw).where(F.col("title_id").isNotNull()).select(*key, "title_id").distinct().groupBy(*key).agg(
+        F.count(F.lit(1)).alias("candidates"), F.min("title_id").alias("title_id"))
+    rows = keyed(conform_legacy_titles(legacy)).select(F.col("source_id").alias("legacy_id"), "title", *key)
+    return rows.join(ids, key, "left").select(
+        "legacy_id", "kind", "title", "year", F.coalesce("candidates", F.lit(0)).alias("candidates"),
+        F.when(F.col("candidates") == 1, F.col("title_id")).alias("title_id"))
+
+
 VALIDATION_CHECKS = ["bad_id", "bad_score", "bad_votes", "bad_runtime", "bad_year"]
 ID_PATTERN = r"^tt\d{7,}$"
 RUNTIME_PATTERN = r"^[0-9][0-9,]* min$"

@@ -154,6 +154,10 @@ def curate_legacy_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curate.curate_legacy_titles(read_table(spark, tables_dir, "legacy_titles"))
 
 
+def match_legacy_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return curate.match_legacy_titles(read_table(spark, tables_dir, "legacy_titles"), raw_titles(spark, tables_dir))
+
+
 def validate_raw_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curate.validation_report(raw_titles(spark, tables_dir))
 

@@ -7,13 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelcraft.config import work_path
+from reelcraft.config import stored, work_path
 from reelcraft.operators import critics, curate
-from reelcraft.plans.catalog import raw_titles, run_curation, stored_titles
+from reelcraft.plans.catalog import raw_titles, run_curation, stored_titles, titles
 from reelcraft.schemas import KIND_LAYOUTS, KINDS, RAW_TITLE_CSV, TABLE_KEYS, TABLE_SCHEMAS
-from reelcraft.sources.files import read_csv, write_csv
+from reelcraft.sources.files import CSV_READ, CSV_WRITE, read_csv, write_csv
 from reelcraft.sources.store import SnapshotStore
-from reelcraft.sources.tables import read_table
+from reelcraft.sources.tables import read_stored, read_table, write_stored
 
 RAW_BATCH_RECORDS = 200
 
@@ -24,11 +24,11 @@ def export_kinds(titles_path: str, spark: SparkSession, out_dir: str) -> dict[st
     ``titles_path`` is a curated titles table partitioned by kind, so each
     export reads only its own partition.
     """
-    stored = stored_titles(spark, titles_path)
+    curated = stored_titles(spark, titles_path)
     paths = {}
     for kind in KINDS:
         path = f"{out_dir}/{kind}"
-        write_csv(curate.project_kind(stored, kind), path, header=False)
+        write_csv(curate.project_kind(curated, kind), path, header=False)
         paths[kind] = path
     return paths
 
@@ -68,6 +68,22 @@ def reload_kind_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_kind_exports(spark, f"{base}/csv")
 
 
+STORED_FORMATS = {"parquet": ({}, {}), "orc": ({}, {}), "json": ({}, {}), "csv": (CSV_WRITE, CSV_READ)}
+
+
+def read_stored_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated titles stored under one name in four formats, each with its write options, and read back by name."""
+    columns = ["kind", "title", "title_id", "year", "end_year", "votes", "score", "description"]
+    rows = stored(titles(spark, tables_dir, *columns).select(*columns), "titles")
+    base = work_path(spark, "stored-titles")
+    parts = []
+    for source, (write_options, read_options) in STORED_FORMATS.items():
+        write_stored(rows, "titles", source, write_options, f"{base}/{source}")
+        back = read_stored(spark, "titles", source, read_options, f"{base}/{source}", rows.schema)
+        parts.append(back.select(F.lit(source).alias("format"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def roundtrip_raw_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records written as headered CSV batches (at most 200 per file) and read back."""
     path = work_path(spark, "raw-csv")
@@ -104,9 +120,9 @@ def create_title_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = work_path(spark, "catalogue")
     database = "catalogue_" + base.rsplit("-", 1)[-1]
     names = create_tables(spark, database, f"{base}/db")
-    titles = stored_titles(spark, run_curation(raw_titles(spark, tables_dir), f"{base}/curation")["titles"])
+    curated = stored_titles(spark, run_curation(raw_titles(spark, tables_dir), f"{base}/curation")["titles"])
     holdout = curate.curate_titles(read_table(spark, tables_dir, "holdout_titles"))
-    sources = {k: curate.project_kind(titles, k) for k in KINDS}
+    sources = {k: curate.project_kind(curated, k) for k in KINDS}
     sources["holdout_movie"] = curate.project_kind(holdout, "movie")
     sources["critic_ratings"] = critics.latest_critic_ratings(read_table(spark, tables_dir, "critic_ratings"))
     rows = []

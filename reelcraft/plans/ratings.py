@@ -9,7 +9,7 @@ from reelcraft.config import work_path
 from reelcraft.operators import critics, ratings
 from reelcraft.plans.catalog import titles
 from reelcraft.schemas import TABLE_SCHEMAS
-from reelcraft.sources.store import SnapshotStore
+from reelcraft.sources.store import SnapshotStore, quarantine, with_copies
 from reelcraft.sources.tables import read_table
 
 
@@ -56,7 +56,7 @@ def critic_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refused_ratings(spark: SparkSession, store_path: str) -> SnapshotStore:
     """The quarantine beside a ratings table: feed rows without a full key, and their copies."""
-    return SnapshotStore(spark, f"{store_path}/quarantine", TABLE_SCHEMAS["critic_ratings"].names, reduce=critics.most_copies)
+    return quarantine(spark, f"{store_path}/quarantine", TABLE_SCHEMAS["critic_ratings"].names)
 
 
 def load_critic_ratings(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
@@ -68,7 +68,7 @@ def load_critic_ratings(spark: SparkSession, tables_dir: str, store_path: str |
     """
     feed = critic_feed(spark, tables_dir)
     base = store_path or work_path(spark, "critic-ratings")
-    refused_ratings(spark, base).upsert(critics.counted_rows(critics.keyless_rows(feed)))
+    refused_ratings(spark, base).upsert(with_copies(critics.keyless_rows(feed)))
     store = SnapshotStore(spark, f"{base}/table", critics.CRITIC_KEYS, "updated_at")
     store.upsert(critics.keyed_rows(feed))
     cols = [*critics.CRITIC_KEYS, *critics.CRITIC_MEASURES, "updated_at"]

@@ -37,6 +37,7 @@ LEGACY_TITLES = _struct(
 
 WEB_PAGES = _struct(("page_id", L), ("url", S), ("fetched_at", TS), ("html", S))
 POSTER_STORE = _struct(("url", S), ("image_b64", S), ("fetched_at", TS))
+PAGE_REDIRECTS = _struct(("redirect_id", L), ("url", S), ("target_url", S), ("fetched_at", TS))
 CRITIC_RATINGS = _struct(
     ("title_id", S), ("critic_site_id", S), ("audience_average", D),
     ("audience_percent", D), ("audience_ratings", D), ("critic_average", D),
@@ -52,6 +53,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "legacy_titles": LEGACY_TITLES,
     "web_pages": WEB_PAGES,
     "poster_store": POSTER_STORE,
+    "page_redirects": PAGE_REDIRECTS,
     "critic_ratings": CRITIC_RATINGS,
     "api_responses": API_RESPONSES,
     "entity_dump": ENTITY_DUMP,

@@ -12,6 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# CSV options that keep every text as it is, among them nulls apart from empty texts.
+CSV_FIELDS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_WRITE = {**CSV_FIELDS, "emptyValue": '""'}
+CSV_READ = {**CSV_FIELDS, "nullValue": None, "multiLine": "true", "mode": "PERMISSIVE"}
+
+
 def write_json_lines(df: DataFrame, path: str, files: int | None = None,
                      compression: str = "gzip") -> None:
     """Overwrite ``path`` with JSON lines, in exactly ``files`` files when given."""
@@ -28,9 +34,7 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None
 
 def write_csv(df: DataFrame, path: str, header: bool, max_records: int | None = None) -> None:
     """Overwrite ``path`` with CSV; quotes are doubled and fields with separators quoted."""
-    w = (df.write.mode("errorifexists").option("header", str(header).lower())
-         .option("quote", '"').option("escape", '"').option("emptyValue", '""')
-         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
+    w = df.write.mode("errorifexists").option("header", str(header).lower()).options(**CSV_WRITE)
     if max_records:
         w = w.option("maxRecordsPerFile", max_records)
     w.csv(path)
@@ -42,16 +46,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool)
     No null token is set, so an unquoted empty field reads as null while a
     quoted empty field (how ``write_csv`` writes an empty string) stays ''.
     """
-    return (
-        spark.read.schema(schema)
-        .option("nullValue", None)
-        .option("header", str(header).lower())
-        .option("quote", '"').option("escape", '"')
-        .option("multiLine", "true")
-        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    return spark.read.schema(schema).option("header", str(header).lower()).options(**CSV_READ).csv(path)
 
 
 def _fs(spark: SparkSession, path: str):
