@@ -4,9 +4,10 @@ Equal sets count as one. Sets that may link are found without loss: sizes fall
 into bands, and in each band the hash space is cut into more ranges than two
 linked sets can differ in, so linked sets agree on a whole range. Sets that agree
 somewhere form families. Families are compared in tiles of bounded size, where
-large ones are cut by size band. Within a tile, bits of hashed bitmaps bound every
-overlap from above before sorted arrays are intersected. Tiles return just enough
-links to connect what belongs together, never all pairs.
+large ones are cut by size band. That happens twice: first only small hashed
+bitmaps are compared, whose bits bound every overlap from above, and what they may
+link makes smaller families; then the sorted arrays of these few are intersected.
+Tiles return just enough links to connect what belongs together, never all pairs.
 """
 
 from __future__ import annotations
@@ -89,20 +90,23 @@ def families(sets: DataFrame, percent: int) -> DataFrame:
     return components(rows.withColumn("a", first).where("a <> node").select("a", F.col("node").alias("b")))
 
 
-def tiles(members: DataFrame, percent: int) -> DataFrame:
-    """``members`` (node, size, component) with ``tile``, once for every tile that a set is compared in.
+def tiles(members: DataFrame, percent: int, load: Column) -> DataFrame:
+    """``members`` (node, size, component) with ``tiles``, all those that a set is compared in.
+
+    ``load`` says how many numbers a set brings to a tile.
 
     Small families share tiles. A large one is cut into blocks of a size band;
     each pair of blocks in the same or in neighbouring bands is a tile.
     """
     log_band = F.floor(F.log(F.col("size")) / float(np.log(100 / percent)))
-    total = members.groupBy("component").agg(F.sum("size").alias("total"))
-    small_tiles = F.lit(max(1, (members.agg(F.sum("size")).first()[0] or 0) // TILE_SHINGLES * 2))
+    members = members.withColumn("load", load)
+    total = members.groupBy("component").agg(F.sum("load").alias("total"))
+    small_tiles = F.lit(max(1, (members.agg(F.sum("load")).first()[0] or 0) // TILE_SHINGLES * 2))
     banded = members.join(total, "component").withColumn("band", log_band)
     in_family = Window.partitionBy("component").orderBy("band")
     blocks = (
         banded.where(F.col("total") > TILE_SHINGLES).groupBy("component", "band")
-        .agg(F.ceil(2 * F.sum("size") / TILE_SHINGLES).cast("int").alias("blocks"))
+        .agg(F.ceil(2 * F.sum("load") / TILE_SHINGLES).cast("int").alias("blocks"))
         .withColumns({"below": F.lag(F.struct("band", "blocks")).over(in_family),
                       "above": F.lead(F.struct("band", "blocks")).over(in_family)})
     )
@@ -120,31 +124,40 @@ def tiles(members: DataFrame, percent: int) -> DataFrame:
 
 
 def link_tile(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Links that connect the sets of a tile, as far as they belong together."""
-    tile = tile.assign(size=tile["shingles"].map(len)).sort_values(["component", "size", "node"])
-    sets, size, node = tile["shingles"].tolist(), tile["size"].to_numpy(), tile["node"].to_numpy()
+    """Links that connect the sets of a tile, as far as they belong together.
+
+    Bitmaps come from ``shingles``, or from their ``places`` alone. Then only bits decide: no link is missed, but
+    some are none.
+    """
+    tile = tile.sort_values(["component", "size", "node"])
+    sets = tile["shingles"].tolist() if "shingles" in tile else None
     bits = np.zeros((len(tile), BITMAP_BITS), bool)
-    for row, shingles in enumerate(sets):
-        bits[row, shingles % BITMAP_BITS] = True
+    for row, numbers in enumerate(sets or tile["places"]):
+        bits[row, numbers % BITMAP_BITS] = True
+    size, node = tile["size"].to_numpy(), tile["node"].to_numpy()
     maps = np.packbits(bits, axis=1).view("uint64")
     group, links = np.arange(len(tile)), []
     family_end = np.searchsorted(tile["component"].to_numpy(), tile["component"].to_numpy(), "right")
+    filled = np.bitwise_count(maps).sum(axis=1, dtype="int64")
     for i in range(len(tile)):
         end = i + 1 + np.searchsorted(size[i + 1:family_end[i]], 100 * size[i] // percent, "right")
         others = np.flatnonzero(group[i + 1:end] != group[i]) + i + 1
         if not len(others):
             continue
-        missing = np.bitwise_count(maps[i] & ~maps[others]).sum(axis=1)
-        most = size[i] - missing.astype("int64")
+        shared = np.bitwise_count(maps[i] & maps[others]).sum(axis=1, dtype="int64")
+        most = np.minimum(size[i] - filled[i], size[others] - filled[others]) + shared
         for j in others[100 * most >= percent * (size[i] + size[others] - most)]:
-            if group[i] != group[j]:
-                same = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if 100 * same >= percent * (size[i] + size[j] - same):
-                    group[group == group[j]] = group[i]
-                    links.append((node[i], node[j]))
+            if group[i] != group[j] and (sets is None or overlap_enough(sets[i], sets[j], percent)):
+                group[group == group[j]] = group[i]
+                links.append((node[i], node[j]))
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
+def overlap_enough(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    same = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * same >= percent * (len(a) + len(b) - same)
+
+
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id reachable over links.
 
@@ -159,14 +172,18 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     first = saved(known.where("n_shingles > 0").groupBy("node").agg(
         F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("n_shingles").alias("size")
     ).select("node", "first.*", "size"))
-    placed = tiles(saved(families(shingled, percent).join(first, "node").select("node", "size", "component")), percent)
-    compared = (
-        texts.join(broadcast_if_small(saved(placed.join(first.drop("size"), "node"))), ["doc_id", "text_hash"])
-        .select("node", "component", "tiles", shingle_set(F.col("text"), width).alias("shingles"))
-        .select("node", "component", "shingles", F.explode("tiles").alias("tile"))
-    )
-    links = compared.groupBy("tile").applyInPandas(lambda tile: link_tile(tile, percent), "a bigint, b bigint")
-    linked = saved(first.join(components(links), "node", "left").select(
+    def linked_in_tiles(members: DataFrame, load: Column, sent: Column) -> DataFrame:
+        """Components of ``members`` (node, component) by the links that their tiles find."""
+        placed = tiles(saved(members.join(first, "node").select("node", "size", "component")), percent, load)
+        rows = texts.join(broadcast_if_small(saved(placed.join(first.drop("size"), "node"))), ["doc_id", "text_hash"])
+        sets = rows.select("node", "size", "component", "tiles", shingle_set(F.col("text"), width).alias("shingles"))
+        compared = sets.select("node", "size", "component", "tiles", sent).withColumn("tile", F.explode("tiles")).drop("tiles")
+        return components(compared.groupBy("tile").applyInPandas(lambda tile: link_tile(tile, percent), "a bigint, b bigint"))
+
+    places = F.transform("shingles", lambda s: F.pmod(s, F.lit(BITMAP_BITS)).cast("smallint"))
+    likely = linked_in_tiles(families(shingled, percent), F.lit(BITMAP_BITS // 64), places.alias("places"))
+    groups = linked_in_tiles(likely, F.col("size"), F.col("shingles"))
+    linked = saved(first.join(groups, "node", "left").select(
         "node", "doc_id", F.coalesce("component", "node").alias("component")))
     lowest = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     grouped = known.join(linked.join(lowest, "component").select("node", "component_id"), "node", "left").select(
