@@ -24,36 +24,40 @@ PHRASES = [
     ("cc-by-nc", "cc by nc"),
 ]
 
-# Opening sentences of common license notices; most of a sentence is enough.
-NOTICES = [
-    ("apache-2", "licensed under the apache license version 2 0"),
+# Sentences of common license notices, of which most is enough. The runs of three words after them tell a license
+# from others with nearly the same notice, so a text must hold these as they are.
+NOTICES, NAMING = [], {}
+for label, notice, *naming in [
+    ("apache-2", "licensed under the apache license version 2 0", "the apache license", "license version 2"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are"
-            " permitted provided that the following conditions are met"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
-    ("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 4 0"
-                 " international license"),
-    ("gpl-3", "licensed under the gnu general public license version 3"),
+            " permitted provided that the following conditions are met", "source and binary"),
+    ("gpl-2", "licensed under the gnu general public license version 2", "general public license", "license version 2"),
+    ("gpl-3", "licensed under the gnu general public license version 3", "general public license", "license version 3"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or"
-            " without fee is hereby granted"),
+            " without fee is hereby granted", "or without fee"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this"
             " software and associated documentation files the software to deal in the software"
-            " without restriction"),
-    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-]
-
-# GNU notices differ in few words only, so the three words that name the license and its version must be there.
-GNU_NOTICE = ("under the terms of the {} public license as published by the free software foundation"
-              " either version {} of the license")
-NAMING = {}
-for label, name, version, naming in [
-    ("agpl-3", "gnu affero general", "3", ["gnu affero general", "version 3 of"]),
-    ("gpl-2", "gnu general", "2", ["gnu general public", "version 2 of"]),
-    ("gpl-3", "gnu general", "3", ["gnu general public", "version 3 of"]),
-    ("lgpl-2.1", "gnu lesser general", "2 1", ["gnu lesser general", "version 2 1"]),
-    ("lgpl-3", "gnu lesser general", "3", ["gnu lesser general", "version 3 of"]),
+            " without restriction", "free of charge"),
+    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0",
+     "mozilla public license", "license v 2"),
+    *[(label, f"under the terms of the {name} public license as published by the free software foundation"
+       f" either version {version} of the license", *naming) for label, name, version, *naming in [
+          ("agpl-3", "gnu affero general", "3", "gnu affero general", "version 3 of"),
+          ("gpl-2", "gnu general", "2", "gnu general public", "version 2 of"),
+          ("gpl-3", "gnu general", "3", "gnu general public", "version 3 of"),
+          ("lgpl-2.1", "gnu lesser general", "2 1", "gnu lesser general", "version 2 1"),
+          ("lgpl-3", "gnu lesser general", "3", "gnu lesser general", "version 3 of")]],
+    *[(label, f"this work is licensed under a creative commons {name} 4 0 international license", *naming)
+      for label, name, *naming in [
+          ("cc-by", "attribution", "commons attribution 4"),
+          ("cc-by-nc", "attribution noncommercial", "attribution noncommercial 4"),
+          ("cc-by-nc-nd", "attribution noncommercial noderivatives", "noncommercial noderivatives 4"),
+          ("cc-by-nc-sa", "attribution noncommercial sharealike", "noncommercial sharealike 4"),
+          ("cc-by-nd", "attribution noderivatives", "attribution noderivatives 4"),
+          ("cc-by-sa", "attribution sharealike", "attribution sharealike 4")]],
 ]:
-    NOTICES.append((label, GNU_NOTICE.format(name, version)))
-    NAMING[NOTICES[-1][1]] = naming
+    NOTICES.append((label, notice))
+    NAMING[notice] = naming
 
 
 def grams(words: Column) -> Column:

@@ -15,7 +15,7 @@ from re import _parser as syntax
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcraft.llm.text import let
+from reelcraft.llm.text import let, sums_before
 
 
 GAP = "\n"
@@ -73,17 +73,17 @@ def trigram_query(pattern: str) -> list[set[str]]:
 
 
 def candidates(docs: DataFrame, rules: list[Rule]) -> DataFrame:
-    """(candidate_id, kinds): the rules with trigrams that each document may match."""
+    """(_candidate_id, _kinds): the rules with trigrams that each document may match."""
     clauses = [(rule.kind, number, trigram, len(trigrams)) for rule in rules
                for number, trigrams in enumerate(trigram_query(rule.pattern)) for trigram in sorted(trigrams)]
     asked = docs.sparkSession.createDataFrame(clauses, "kind string, clause int, trigram string, needed int")
     trigrams = F.array(*[F.lit(t) for t in sorted({c[2] for c in clauses})])
     held = let(F.lower("text"), lambda text: F.filter(trigrams, lambda t: F.contains(text, t)))
-    postings = docs.select(F.col("doc_id").alias("candidate_id"), F.explode(held).alias("trigram")).distinct()
+    postings = docs.select(F.col("doc_id").alias("_candidate_id"), F.explode(held).alias("trigram")).distinct()
     return (
         postings.join(F.broadcast(asked), "trigram")
-        .groupBy("candidate_id", "kind", "clause", "needed").count().where("count = needed")
-        .groupBy("candidate_id").agg(F.collect_set("kind").alias("kinds"))
+        .groupBy("_candidate_id", "kind", "clause", "needed").count().where("count = needed")
+        .groupBy("_candidate_id").agg(F.collect_set("kind").alias("_kinds"))
     )
 
 
@@ -93,17 +93,19 @@ def rule_spans(text: Column, rule: Rule, order: int) -> Column:
     The pieces between the matches give their places.
     """
     pattern = F.lit(rule.pattern)
-    length = lambda texts: F.aggregate(texts, F.lit(0), lambda total, t: total + F.length(t))
 
     def placed(found: Column) -> Column:
         def spans(between: Column) -> Column:
-            start = lambda i: length(F.slice(between, 1, i + 1)) + length(F.slice(found, 1, i))
-            return F.transform(found, lambda match, i: F.struct(
-                start(i).alias("start"), F.lit(order).alias("order"),
-                (start(i) + F.length(match)).alias("end"), F.lit(rule.kind).alias("kind")))
+            before = sums_before(F.transform(found, lambda match, i: F.length(between[i]) + F.length(match)))
+            return F.zip_with(F.arrays_zip(found.alias("match"), before.alias("before")), F.slice(between, 1, F.size(found)), span)
 
         return let(F.split(text, rule.pattern, -1), spans)
 
+    def span(found: Column, gap: Column) -> Column:
+        start = found["before"] + F.length(gap)
+        return F.struct(start.alias("start"), F.lit(order).alias("order"),
+                        (start + F.length(found["match"])).alias("end"), F.lit(rule.kind).alias("kind"))
+
     spans = let(F.regexp_extract_all(text, pattern, F.lit(0)), placed)
     values = F.regexp_extract_all(text, pattern, F.lit(rule.value))
     return let(values, lambda v: F.filter(spans, lambda _, i: F.length(v[i]) >= rule.min_length))
@@ -116,15 +118,15 @@ def find_secrets(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     candidates only. A null or empty text has no secrets. Rows are searched one
     by one, so rows that share a doc_id, or have none, each get their own spans.
     """
-    chosen = docs.join(candidates(docs, rules), F.col("doc_id").eqNullSafe(F.col("candidate_id")), "left")
+    chosen = docs.join(candidates(docs, rules), F.col("doc_id").eqNullSafe(F.col("_candidate_id")), "left")
     text = F.coalesce(F.col("text"), F.lit(""))
     none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
     spans = [
-        F.when(F.coalesce(F.array_contains("kinds", rule.kind), F.lit(False)), rule_spans(text, rule, order))
+        F.when(F.coalesce(F.array_contains("_kinds", rule.kind), F.lit(False)), rule_spans(text, rule, order))
         .otherwise(none) if trigram_query(rule.pattern) else rule_spans(text, rule, order)
         for order, rule in enumerate(rules)
     ]
-    return chosen.withColumn("secrets", F.sort_array(F.concat(*spans))).drop("candidate_id", "kinds")
+    return chosen.withColumn("secrets", F.sort_array(F.concat(*spans))).drop("_candidate_id", "_kinds")
 
 
 def listed(spans: Column) -> Column:

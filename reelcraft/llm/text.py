@@ -37,6 +37,23 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def sums_before(values: Column, width: int = 64) -> Column:
+    """For every number of an array, the sum of those before it.
+
+    Sums of blocks come first, so that a long array isn't added up anew for every place.
+    """
+    total = lambda numbers: F.aggregate(numbers, F.lit(0), lambda a, b: a + b)
+
+    def sums(numbers: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(numbers), F.lit(1)), F.lit(width))
+        blocks = lambda found: F.transform(found, lambda _, i: total(F.slice(found, 1, i)))
+        block = lambda i: F.floor(i / width).cast("int")
+        return let(let(F.transform(starts, lambda at: total(F.slice(numbers, at, width))), blocks), lambda before: F.transform(
+            numbers, lambda _, i: before[block(i)] + total(F.slice(numbers, block(i) * width + 1, i % width))))
+
+    return let(values, sums)
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z and leave every other character as it is."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)

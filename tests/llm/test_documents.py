@@ -72,6 +72,25 @@ def test_published_gnu_notices(spark, label, name, version):
     assert (row.labels, row.base_labels) == (label, "")
 
 
+@pytest.mark.parametrize("labels, text", [
+    ("gpl-2", "Licensed under the GNU General Public License, version 2"),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("cc-by-nc-sa", "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    ("cc-by-nd", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("", "Licensed under the Apache License, Version 1.1"), ("apache-2", "Licensed under the Apache License, Version 2.0")])
+def test_notices_are_told_apart(spark, labels, text):
+    assert licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).first().labels == labels
+
+
+def test_texts_with_many_secrets(spark):
+    text = "é token=abcdefgh1 " * 5000  # made-up credentials
+    docs = spark.createDataFrame([(1, text, "x", 3)], "doc_id bigint, text string, kinds string, candidate_id int")
+    row = secret_rules.find_secrets(docs).first()
+    assert [s.start for s in row.secrets] == list(range(2, len(text), 18)) and row.kinds == "x" and row.candidate_id == 3
+
+
 def test_secret_spans_match_a_full_search(docs):
     rules = {r.kind: (order, r) for order, r in enumerate(secret_rules.RULES)}
     for row in secret_rules.find_secrets(docs).collect():
