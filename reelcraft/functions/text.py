@@ -46,6 +46,10 @@ def split_ws(c: Column) -> Column:
     return F.filter(F.split(c, f"[{WS_CLASS}]"), lambda t: t != F.lit(""))
 
 
+# All names with their characters as one text, which costs a query less to plan than hundreds of literals.
+NAMED_CHARACTERS = "\n".join(f"{name} {chr(code)}" for name, code in {**name2codepoint, "apos": 39}.items())
+
+
 def _character(code: Column) -> Column:
     """The character of a code point; the replacement character where there is none."""
     valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
@@ -56,7 +60,7 @@ def _character(code: Column) -> Column:
 def _decode_reference(part: Column) -> Column:
     """``part`` with the character reference that it starts with, if any, decoded."""
     name = F.regexp_extract(part, r"^&(#[0-9]{1,9}|#[xX][0-9a-fA-F]{1,7}|[A-Za-z][A-Za-z0-9]*);", 1)
-    names = F.create_map(*[F.lit(x) for name, code in {**name2codepoint, "apos": 39}.items() for x in (name, chr(code))])
+    names = F.str_to_map(F.lit(NAMED_CHARACTERS), F.lit("\n"), F.lit(" "))
     digits = F.regexp_extract(name, "([0-9a-fA-F]+)$", 1)
     char = (
         F.when(name.rlike("^#[xX]"), _character(F.conv(digits, 16, 10).cast("bigint")))
@@ -66,10 +70,22 @@ def _decode_reference(part: Column) -> Column:
     return F.coalesce(F.concat(char, F.substr(part, F.length(name) + 3)), part)
 
 
+# References that nearly all pages stick to, '&amp;' last, so that what it gives isn't decoded again.
+COMMON_REFERENCES = {"&#39;": "'", "&quot;": '"', "&lt;": "<", "&gt;": ">", "&amp;": "&"}
+
+
 def decode_entities(c: Column) -> Column:
     """Decode numeric and standard named HTML character references, each once."""
-    parts = F.transform(F.split(c, "(?=&)"), _decode_reference)
-    return F.when(c.contains("&"), F.array_join(parts, "")).otherwise(c)
+    others = "&(?!" + "|".join(reference[1:] for reference in COMMON_REFERENCES) + ")"
+
+    def decode(text: Column) -> Column:
+        common = text
+        for reference, character in COMMON_REFERENCES.items():
+            common = F.replace(common, F.lit(reference), F.lit(character))
+        parts = F.transform(F.split(text, "(?=&)"), _decode_reference)
+        return F.when(~text.contains("&"), text).when(~text.rlike(others), common).otherwise(F.array_join(parts, ""))
+
+    return F.transform(F.array(c), decode)[0]  # the search behind c runs once, not at every mention
 
 
 def html_text(c: Column) -> Column:
