@@ -16,11 +16,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reelcraft.sources.store import SnapshotStore
 
+BATCH_BYTES = 256 * 1024**2
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int = 1) -> DataFrame:
-    """A Parquet file stream under a declared schema, at most ``max_files`` files per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .option("recursiveFileLookup", "false").parquet(path))
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    """A Parquet file stream under a declared schema.
+
+    A micro-batch takes files of up to BATCH_BYTES together, so that many small
+    files don't make many merges; with ``max_files``, at most that many.
+    """
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).option("recursiveFileLookup", "false").parquet(path)
 
 
 def store_sink(store: SnapshotStore):

@@ -20,7 +20,7 @@ def critic_store(spark: SparkSession, out_dir: str) -> SnapshotStore:
     return SnapshotStore(spark, f"{out_dir}/ratings", critics.CRITIC_KEYS, "updated_at")
 
 
-def run_critic_stream(spark: SparkSession, landing: str, out_dir: str, max_files: int = 4) -> None:
+def run_critic_stream(spark: SparkSession, landing: str, out_dir: str, max_files: int | None = None) -> None:
     feed = file_stream(spark, landing, CRITIC_RATINGS, max_files)
     run_until_drained(
         critics.keyless_rows(feed).writeStream.format("parquet").option("path", f"{out_dir}/quarantine")

@@ -23,7 +23,7 @@ def status_store(spark: SparkSession, out_dir: str) -> SnapshotStore:
     return SnapshotStore(spark, f"{out_dir}/status", ["title_id"], reduce=api.reduce_status)
 
 
-def run_lookup_stream(spark: SparkSession, landing: str, out_dir: str, max_files: int = 4) -> None:
+def run_lookup_stream(spark: SparkSession, landing: str, out_dir: str, max_files: int | None = None) -> None:
     answers = api.with_status(file_stream(spark, landing, API_RESPONSES, max_files)).select(
         "title_id", "status", "fetched_at", F.col("final").alias("answered"))
     run_until_drained(answers.writeStream.foreachBatch(store_sink(status_store(spark, out_dir)))

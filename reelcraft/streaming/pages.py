@@ -16,7 +16,7 @@ from reelcraft.streaming.common import file_stream, run_until_drained
 CARD_COLUMNS = ["page_id", "position", "title_id", "title", "year_label", "votes"]
 
 
-def run_card_stream(spark: SparkSession, landing: str, out_dir: str, max_files: int = 4) -> None:
+def run_card_stream(spark: SparkSession, landing: str, out_dir: str, max_files: int | None = None) -> None:
     stream = file_stream(spark, landing, WEB_PAGES, max_files)
     cards = pages.extract_listing_cards(stream).select(*CARD_COLUMNS)
     run_until_drained(cards.writeStream.format("parquet").option("path", f"{out_dir}/cards")

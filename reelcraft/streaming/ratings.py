@@ -45,7 +45,7 @@ def _sink(spark: SparkSession, out_dir: str):
     return merge
 
 
-def run_rating_stream(spark: SparkSession, landing: str, out_dir: str, max_files: int = 4) -> None:
+def run_rating_stream(spark: SparkSession, landing: str, out_dir: str, max_files: int | None = None) -> None:
     log = file_stream(spark, landing, USER_RATINGS, max_files)
     run_until_drained(log.writeStream.foreachBatch(_sink(spark, out_dir))
                       .option("checkpointLocation", f"{out_dir}/_checkpoints/ratings"))

@@ -29,7 +29,7 @@ def title_store(spark: SparkSession, out_dir: str) -> SnapshotStore:
     return SnapshotStore(spark, f"{out_dir}/titles", ["kind", "title"], order=order)
 
 
-def run_title_stream(spark: SparkSession, landing: str, out_dir: str, max_files: int = 4) -> None:
+def run_title_stream(spark: SparkSession, landing: str, out_dir: str, max_files: int | None = None) -> None:
     """Curate every raw batch file that has landed and not been processed yet."""
     raw = file_stream(spark, landing, RAW_TITLES, max_files)
     typed = curate.classify_and_type(raw)
