@@ -148,3 +148,11 @@ def test_recommendations_leave_out_rated_movies(spark, tmp_path):
         assert len({movie for _, movie, _ in own}) == len(own) and {movie for _, movie, _ in own} <= unseen
         predictions = [p for _, _, p in own]
         assert predictions == sorted(predictions, reverse=True) and all(map(math.isfinite, predictions))
+
+
+def test_sketches_of_movies_with_few_raters_stay_small(spark):
+    """Sketches are sorted aggregates: no task holds full registers for every movie."""
+    log = spark.range(30_000).selectExpr("id as user_id", "id % 15000 as movie_id", "5.0D as rating")
+    found = ratings.approx_distinct_raters(log)
+    assert "ObjectHashAggregate" in found._jdf.queryExecution().executedPlan().toString()
+    assert found.where("raters_estimate <> 2").count() == 0 and found.count() == 15_000
